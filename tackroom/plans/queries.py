@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tackroom.plans.warehouse import Warehouse
+from tackroom.operators import approx, audits, reports
+from tackroom.plans.warehouse import MODELS, Warehouse
+from tackroom.quality import suites
+from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.lake import table_path
 
 
@@ -71,3 +74,160 @@ def mart_sku_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_channel_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).mart_channel_performance
+
+
+# Reports
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.kpi_summary(wh.dim_product, wh.fct_orders, wh.mart_sku_velocity)
+
+
+def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_by_category(warehouse(spark, tables_dir).fct_orders)
+
+
+def risk_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.risk_watchlist(warehouse(spark, tables_dir).mart_sku_velocity)
+
+
+def reorder_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.reorder_policy(wh.dim_product, wh.fct_orders, wh.dim_date, wh.settings)
+
+
+def reorder_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    policy = reports.reorder_policy(wh.dim_product, wh.fct_orders, wh.dim_date, wh.settings)
+    return reports.reorder_quantities(wh.mart_sku_velocity, policy)
+
+
+def top_skus_by_units_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.top_skus_by_units_28d(wh.trailing_sales, wh.dim_product)
+
+
+def daily_channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.daily_channel_sales(wh.fct_orders, wh.dim_date, wh.settings)
+
+
+def monthly_category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_category_margin(warehouse(spark, tables_dir).fct_orders)
+
+
+def state_revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.state_revenue_by_channel(warehouse(spark, tables_dir).fct_orders)
+
+
+def negative_margin_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.negative_margin_skus(warehouse(spark, tables_dir).fct_orders)
+
+
+def inventory_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.inventory_turnover(wh.dim_product, wh.fct_orders, wh.fct_inventory_snapshot)
+
+
+def channel_type_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.channel_type_margin(wh.fct_orders, wh.settings)
+
+
+def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stockout_days(warehouse(spark, tables_dir).fct_inventory_snapshot)
+
+
+def sku_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.sku_abc_classes(wh.dim_product, wh.fct_orders)
+
+
+# Audits
+def join_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return audits.join_drop_audit(wh.clean_order_items, wh.clean_orders, wh.dim_product, wh.settings)
+
+
+def staging_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return audits.staging_foreign_keys(wh.clean_order_items, wh.clean_orders, wh.dim_product, wh.settings)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return audits.late_arrival_profile(wh.raw["orders"], wh.raw["order_items"], wh.clean_orders)
+
+
+def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return audits.duplicate_delivery_audit({RAW_TABLE[e]: wh.raw[e] for e in ENTITIES})
+
+
+def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return _union([wh.cleaned[e].report() for e in ENTITIES])
+
+
+def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return _union([wh.cleaned[e].reason_counts() for e in ENTITIES])
+
+
+# Approximate aggregates
+def approx_distinct_orders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_month(warehouse(spark, tables_dir).fct_orders)
+
+
+def approx_line_gross_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_line_gross_quantiles(warehouse(spark, tables_dir).fct_orders)
+
+
+def frequent_skus_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.frequent_skus(warehouse(spark, tables_dir).fct_orders)
+
+
+# Quality
+def _suites(wh: Warehouse, categories: DataFrame) -> list:
+    return [
+        suites.catalog_suite(wh.dim_product, categories, wh.settings),
+        suites.sales_suite(wh.fct_orders, wh.dim_product, wh.settings),
+        suites.inventory_suite(wh.fct_inventory_snapshot, wh.dim_product, wh.settings),
+    ]
+
+
+def catalog_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return suites.catalog_suite(wh.dim_product, category_list(spark, tables_dir), wh.settings).run()
+
+
+def sales_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return suites.sales_suite(wh.fct_orders, wh.dim_product, wh.settings).run()
+
+
+def inventory_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return suites.inventory_suite(wh.fct_inventory_snapshot, wh.dim_product, wh.settings).run()
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return suites.quality_gate(suites.suite_results(_suites(wh, category_list(spark, tables_dir))))
+
+
+def model_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    models = {name: wh.model(name) for name in MODELS}
+    return suites.model_contracts(models, category_list(spark, tables_dir))
+
+
+def warehouse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return suites.warehouse_audit(wh.dim_product, wh.fct_orders, wh.mart_sku_velocity, wh.mart_channel_performance)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
