@@ -105,8 +105,9 @@ def delivery_counts(raw: DataFrame, table_name: str) -> DataFrame:
     Two stacked partial aggregations: first per whole row, then per content. Exact
     copies collapse in the map tasks, so a content repeated many times is cheap.
     """
-    content = [c for c in raw.columns if c not in LINEAGE]
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    columns = [c for c in raw.columns if c != "_row_id"]
+    content = [c for c in columns if c not in LINEAGE]
+    per_row = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     per_content = per_row.groupBy(*content).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
     return per_content.agg(
         F.lit(table_name).alias("table_name"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,9 @@ class CleaningRule:
         return ENTITY_COLUMNS[self.entity] + LINEAGE
 
     def output_columns(self) -> list[str]:
-        return [n for n, _ in self.parse()] + [n for n, _ in self.derive()]
+        """Clean table columns: parsed business columns, derived columns, then lineage."""
+        parsed = [n for n, _ in self.parse() if n not in LINEAGE]
+        return parsed + [n for n, _ in self.derive()] + list(LINEAGE)
 
 
 def _lineage() -> list[tuple[str, Column]]:
@@ -149,16 +150,13 @@ RULES: dict[str, CleaningRule] = {r.entity: r for r in (PRODUCTS, ORDERS, ORDER_
 def row_identity(df: DataFrame) -> Column:
     """A value unique to each input row that is the same every time the row is read.
 
-    File-backed frames use the file and the row's position in it; other frames fall
-    back to Spark's generated id, which is stable for a deterministic source.
+    Raw tables read from files carry it as `_row_id` (the file and the row's position
+    in it, see sources.exports.with_row_id); other frames fall back to Spark's
+    generated id, which is stable for a deterministic source.
     """
-    try:
-        df.select("_metadata.file_path", "_metadata.row_index")
-        return F.struct(
-            F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")
-        )
-    except AnalysisException:
-        return F.struct(F.lit(0).cast("bigint").alias("file"), F.monotonically_increasing_id().alias("pos"))
+    if ROW_ID in df.columns:
+        return F.col(ROW_ID)
+    return F.struct(F.lit(0).cast("bigint").alias("file"), F.monotonically_increasing_id().alias("pos"))
 
 
 @dataclass
@@ -179,13 +177,7 @@ class Cleaned:
     @property
     def winners(self) -> DataFrame:
         """Clean rows plus the identity of the raw row each one came from."""
-        rule = self.rule
-        raw_tiebreak = [f"_raw.{c}" for c in rule.raw_columns]
-        parsed = [n for n, _ in rule.parse()]
-        payload = [c for c in parsed if c not in rule.keys] + [ROW_ID]
-        picked = keep_first(self.valid, rule.keys, list(rule.order) + raw_tiebreak + [ROW_ID], payload)
-        derived = [e.alias(n) for n, e in rule.derive()]
-        return picked.select(*parsed, *derived, ROW_ID)
+        return pick_winners(self.valid, self.rule, [ROW_ID]).select(*self.rule.output_columns(), ROW_ID)
 
     @property
     def rows(self) -> DataFrame:
@@ -238,6 +230,23 @@ class Cleaned:
         )
 
 
+def pick_winners(valid: DataFrame, rule: CleaningRule, extra: list[str] | None = None) -> DataFrame:
+    """Per key, the valid row smallest by the rule's order, then by its raw text.
+
+    `valid` holds parsed columns and the `_raw` struct; `extra` columns ride along
+    as final tie-breakers. Returns parsed, derived and extra columns. Taking the
+    winners of winners gives the same rows, so partial results (for example of
+    stream batches) can be combined by calling this again.
+    """
+    extra = list(extra or [])
+    parsed = [n for n, _ in rule.parse()]
+    raw_tiebreak = [f"_raw.{c}" for c in rule.raw_columns]
+    payload = [c for c in parsed if c not in rule.keys] + ["_raw"] + extra
+    picked = keep_first(valid, rule.keys, list(rule.order) + raw_tiebreak + extra, payload)
+    derived = [e.alias(n) for n, e in rule.derive()]
+    return picked.select(*parsed, *derived, "_raw", *extra)
+
+
 def tag(raw: DataFrame, rule: CleaningRule) -> DataFrame:
     """Parse a raw entity and give each row its first failing rule, or NULL if valid."""
     parsed = [e.alias(n) for n, e in rule.parse()]

@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tackroom.operators import approx, audits, reports
+from tackroom.operators import approx, audits, defects, forecast, reports
+from tackroom.plans import refresh
 from tackroom.plans.warehouse import MODELS, Warehouse
 from tackroom.quality import suites
+from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
-from tackroom.sources.lake import table_path
+from tackroom.sources.exports import read_exports
+from tackroom.sources.lake import scratch_path, table_path
+from tackroom.streaming import clean_stream
+from tackroom.streaming import marts as stream_marts
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -231,3 +236,85 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Jobs that write: each run writes under its own new folder in the session's
+# checkpoint directory and returns what it reports.
+EXPORT_SOURCE = "export"
+
+
+def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    exports = read_exports(spark, tables_dir, fmt="parquet")
+    raw_root = scratch_path(spark, "raw")
+    return landing.land_raw(spark, exports, raw_root, EXPORT_SOURCE, refresh.iso_utc(refresh.current_run_time()))
+
+
+def clean_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    root = scratch_path(spark, "lake")
+    return refresh.clean_conform(spark, wh.raw, table_path(root, "clean"), table_path(root, "quarantine"))
+
+
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    tables = {e: wh.clean(e) for e in ENTITIES}
+    tables.update({name: wh.model(name) for name in MODELS})
+    return publish.publish_tables(spark, tables, scratch_path(spark, "published"))
+
+
+def refresh_lakehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    exports = read_exports(spark, tables_dir, fmt="parquet")
+    return refresh.refresh_lakehouse(
+        spark,
+        exports,
+        category_list(spark, tables_dir),
+        scratch_path(spark, "lakehouse"),
+        EXPORT_SOURCE,
+        refresh.current_run_time(),
+    )
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    results = suites.suite_results(_suites(wh, category_list(spark, tables_dir)))
+    report = suites.quality_report(results, refresh.iso_utc(refresh.current_run_time()))
+    path = suites.write_quality_report(report, scratch_path(spark, "quality_report"))
+    return spark.read.schema(report.schema).json(path)
+
+
+def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return defects.inject_item_defects(wh.clean_order_items)
+
+
+def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return forecast.sku_demand_forecast(wh.mart_sku_velocity, wh.dim_date, wh.settings)
+
+
+# Streams over the export files in tables_dir
+def _stream(spark: SparkSession, tables_dir: str, entities: list[str]) -> stream_marts.StreamLayout:
+    layout = stream_marts.StreamLayout(scratch_path(spark, "stream"))
+    patterns = {e: table_path(tables_dir, f"{RAW_TABLE[e]}*.parquet") for e in entities}
+    stream_marts.run_available(spark, layout, patterns)
+    return layout
+
+
+def streaming_clean_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _stream(spark, tables_dir, ["order_items"])
+    return clean_stream.read_clean_table(spark, "order_items", layout.table("order_items"))
+
+
+def streaming_channel_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _stream(spark, tables_dir, ["orders", "order_items"])
+    return stream_marts.channel_performance(spark, layout, warehouse(spark, tables_dir).dim_product)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _stream(spark, tables_dir, ["orders", "order_items"])
+    return stream_marts.daily_revenue(spark, layout, warehouse(spark, tables_dir).dim_product)
+
+
+def streaming_latest_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _stream(spark, tables_dir, ["inventory_snapshots"])
+    return stream_marts.latest_inventory(spark, layout, warehouse(spark, tables_dir).dim_product)

@@ -78,9 +78,24 @@ def read_exports(
     return {e: read_export(spark, table_path(directory, f"{names[e]}.{ext}"), e, fmt) for e in ENTITIES}
 
 
+ROW_ID = "_row_id"
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Add `_row_id`: a hash of the source file and the row's position in it.
+
+    It identifies each raw row exactly, even among exact copies, and is the same on
+    every read, so a retried task or a second pass over the table sees the same ids.
+    `df` must be a file scan.
+    """
+    rid = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos"))
+    return df.withColumn(ROW_ID, rid)
+
+
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The landed raw layer: one Parquet table per entity, `<root>/<raw name>.parquet`."""
-    return {e: spark.read.parquet(table_path(root, f"{RAW_TABLE[e]}.parquet")) for e in ENTITIES}
+    """The landed raw layer: one Parquet table per entity, `<root>/<raw name>.parquet`,
+    each row carrying its `_row_id`."""
+    return {e: with_row_id(spark.read.parquet(table_path(root, f"{RAW_TABLE[e]}.parquet"))) for e in ENTITIES}
 
 
 def stamp_lineage(df: DataFrame, source: str, extracted_at: str) -> DataFrame:
