@@ -62,12 +62,13 @@ def local_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, LOCAL_TIMESTAMP_PATTERN, i).cast("int")
+    # Once the layout is checked, every part sits at a fixed position.
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
     return F.when(
         c.rlike(LOCAL_TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 

@@ -230,21 +230,22 @@ class Cleaned:
         )
 
 
-def pick_winners(valid: DataFrame, rule: CleaningRule, extra: list[str] | None = None) -> DataFrame:
-    """Per key, the valid row smallest by the rule's order, then by its raw text.
+def pick_winners(valid: DataFrame, rule: CleaningRule, extra: list[str] | None = None, keep_raw: bool = False) -> DataFrame:
+    """Per key, the valid row smallest by the rule's order, then by the `extra` columns.
 
-    `valid` holds parsed columns and the `_raw` struct; `extra` columns ride along
-    as final tie-breakers. Returns parsed, derived and extra columns. Taking the
-    winners of winners gives the same rows, so partial results (for example of
-    stream batches) can be combined by calling this again.
+    With a unique `extra` column (the row identity) the choice is deterministic.
+    Without one, `keep_raw` breaks ties on the raw text and carries the `_raw`
+    struct along, so that winners of winners (for example of stream batches) can be
+    combined by calling this again with the same result.
     """
     extra = list(extra or [])
     parsed = [n for n, _ in rule.parse()]
-    raw_tiebreak = [f"_raw.{c}" for c in rule.raw_columns]
-    payload = [c for c in parsed if c not in rule.keys] + ["_raw"] + extra
+    raw_tiebreak = [f"_raw.{c}" for c in rule.raw_columns] if keep_raw else []
+    carried = ["_raw"] if keep_raw else []
+    payload = [c for c in parsed if c not in rule.keys] + carried + extra
     picked = keep_first(valid, rule.keys, list(rule.order) + raw_tiebreak + extra, payload)
     derived = [e.alias(n) for n, e in rule.derive()]
-    return picked.select(*parsed, *derived, "_raw", *extra)
+    return picked.select(*parsed, *derived, *carried, *extra)
 
 
 def tag(raw: DataFrame, rule: CleaningRule) -> DataFrame:

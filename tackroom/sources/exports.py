@@ -92,10 +92,26 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, rid)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files cannot be split.
+
+    A small export with one row group is read by one task, which would then parse
+    and pre-aggregate the whole table alone. When a scan has fewer partitions than
+    the cluster's default parallelism it is hash-partitioned on the row identity,
+    which is unique and stable, so the spread is even and a retried task gets the
+    same rows without the local sort a round-robin split needs. A large table
+    already arrives in many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, ROW_ID)
+    return df
+
+
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The landed raw layer: one Parquet table per entity, `<root>/<raw name>.parquet`,
     each row carrying its `_row_id`."""
-    return {e: with_row_id(spark.read.parquet(table_path(root, f"{RAW_TABLE[e]}.parquet"))) for e in ENTITIES}
+    return {e: spread(with_row_id(spark.read.parquet(table_path(root, f"{RAW_TABLE[e]}.parquet")))) for e in ENTITIES}
 
 
 def stamp_lineage(df: DataFrame, source: str, extracted_at: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _writer(entity: str, table_root: str, quarantine_root: str):
         tagged = tag(batch, rule)
         invalid = tagged.filter(F.col(REJECT_REASON).isNotNull()).select(*raw_cols, REJECT_REASON)
         invalid.write.mode("overwrite").parquet(table_path(quarantine_root, f"{BATCH}={batch_id}"))
-        best = pick_winners(tagged.filter(F.col(REJECT_REASON).isNull()), rule)
+        best = pick_winners(tagged.filter(F.col(REJECT_REASON).isNull()), rule, keep_raw=True)
         best.write.mode("overwrite").parquet(table_path(table_root, f"{BATCH}={batch_id}"))
 
     return write_batch
@@ -81,7 +81,7 @@ def read_clean_table(spark: SparkSession, entity: str, table_root: str) -> DataF
         return spark.createDataFrame([], tag(spark.createDataFrame([], raw_schema(entity)), rule).schema).select(
             *rule.output_columns()
         )
-    return pick_winners(candidates.drop(BATCH), rule).select(*rule.output_columns())
+    return pick_winners(candidates.drop(BATCH), rule, keep_raw=True).select(*rule.output_columns())
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
