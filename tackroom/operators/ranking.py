@@ -4,8 +4,8 @@ A window ordered over a whole table runs in a single task. Instead the rows are
 range-partitioned on the ranking order, each partition computes its local
 positions and running sums, and a table with one row per partition (a size bound
 set by the partition count, not the data) supplies the offsets of the partitions
-before it. The ranged rows are checkpointed so that partition numbers stay the
-same for both uses even if an executor is lost and tasks rerun.
+before it. The ranged rows are written once with their partition number, so both
+uses see the same numbers even if an executor is lost and tasks rerun.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def rank_with_running_total(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = materialize(ranged, "ranked")
 
     local_w = Window.partitionBy("_part").orderBy(*order)
     local = ranged.withColumn("_pos", F.row_number().over(local_w)).withColumn(

@@ -193,10 +193,11 @@ def frequent_skus_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Quality
 def _suites(wh: Warehouse, categories: DataFrame) -> list:
+    m = wh.materialized(("dim_product", "fct_orders", "fct_inventory_snapshot"))
     return [
-        suites.catalog_suite(wh.dim_product, categories, wh.settings),
-        suites.sales_suite(wh.fct_orders, wh.dim_product, wh.settings),
-        suites.inventory_suite(wh.fct_inventory_snapshot, wh.dim_product, wh.settings),
+        suites.catalog_suite(m["dim_product"], categories, wh.settings),
+        suites.sales_suite(m["fct_orders"], m["dim_product"], wh.settings),
+        suites.inventory_suite(m["fct_inventory_snapshot"], m["dim_product"], wh.settings),
     ]
 
 
@@ -221,14 +222,15 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
-    models = {name: wh.model(name) for name in MODELS}
+    models = warehouse(spark, tables_dir).materialized()
     return suites.model_contracts(models, category_list(spark, tables_dir))
 
 
 def warehouse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
-    return suites.warehouse_audit(wh.dim_product, wh.fct_orders, wh.mart_sku_velocity, wh.mart_channel_performance)
+    m = warehouse(spark, tables_dir).materialized(
+        ("dim_product", "fct_orders", "mart_sku_velocity", "mart_channel_performance")
+    )
+    return suites.warehouse_audit(m["dim_product"], m["fct_orders"], m["mart_sku_velocity"], m["mart_channel_performance"])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

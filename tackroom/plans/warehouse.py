@@ -16,6 +16,10 @@ from tackroom.operators import marts, model
 from tackroom.operators.clean import Cleaned, clean
 from tackroom.sources.entities import ENTITIES
 from tackroom.sources.exports import read_raw_tables, validate_bundle
+from tackroom.sources.lake import materialize
+
+# The dimension and facts every mart and check is built from.
+BASE_MODELS = ("dim_product", "fct_orders", "fct_inventory_snapshot")
 
 MODELS = (
     "dim_product",
@@ -83,9 +87,13 @@ class Warehouse:
         return self.clean("inventory_snapshots")
 
     # Star schema
+    def _stored(self, name: str) -> DataFrame | None:
+        return getattr(self, "_model_override", {}).get(name)
+
     @property
     def dim_product(self) -> DataFrame:
-        return model.dim_product(self.clean_products)
+        stored = self._stored("dim_product")
+        return stored if stored is not None else model.dim_product(self.clean_products)
 
     @property
     def dim_channel(self) -> DataFrame:
@@ -97,10 +105,16 @@ class Warehouse:
 
     @property
     def fct_orders(self) -> DataFrame:
+        stored = self._stored("fct_orders")
+        if stored is not None:
+            return stored
         return model.fct_orders(self.clean_order_items, self.clean_orders, self.dim_product, self.settings)
 
     @property
     def fct_inventory_snapshot(self) -> DataFrame:
+        stored = self._stored("fct_inventory_snapshot")
+        if stored is not None:
+            return stored
         return model.fct_inventory_snapshot(self.clean_inventory, self.dim_product)
 
     # Marts
@@ -124,3 +138,15 @@ class Warehouse:
         if name not in MODELS:
             raise KeyError(name)
         return getattr(self, name)
+
+    def materialized(self, names: tuple[str, ...] = MODELS) -> dict[str, DataFrame]:
+        """The named models, each computed once and checkpointed.
+
+        Checks and reports that read the same model many times then reuse the
+        stored result instead of recomputing the cleaning and joins each time; the
+        checkpoint also cuts the lineage, so a lost executor reruns only reads.
+        """
+        clean = {e: materialize(self.clean(e), e) for e in ENTITIES}
+        built = Warehouse.from_clean_tables(self.spark, clean, self.settings)
+        built._model_override = {name: materialize(built.model(name), name) for name in BASE_MODELS}
+        return {name: built.model(name) for name in names}

@@ -39,10 +39,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to reliable checkpoint storage and return a frame reading it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint directory and return a frame
+    reading it back.
+
+    The result is computed a single time, later readers get columnar scans with
+    pruning, and the lineage is cut: a lost executor only rereads files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_path(root: str, name: str) -> str:
