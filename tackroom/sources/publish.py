@@ -23,7 +23,7 @@ def _qualified(name: str, database: str | None) -> str:
 def point_table(spark: SparkSession, name: str, location: str, database: str | None = None) -> None:
     """Make `name` read the Parquet data at `location`, creating the table if needed."""
     qualified = _qualified(name, database)
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}" if database else name):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:

@@ -2,6 +2,7 @@ import json
 import os
 from datetime import datetime, timezone
 
+from tackroom.config import Settings
 from tackroom.operators.defects import inject_item_defects
 from tackroom.operators.clean import clean
 from tackroom.plans.refresh import refresh_lakehouse
@@ -36,18 +37,36 @@ def test_publish_replaces_whole_tables(spark, scratch):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     first = publish_tables(spark, {"published_probe": df}, os.path.join(scratch, "run1")).collect()
     assert [tuple(r) for r in first] == [("published_probe", 2)]
+    old = spark.table("published_probe")
     publish_tables(spark, {"published_probe": df.limit(1)}, os.path.join(scratch, "run2"))
     assert spark.table("published_probe").count() == 1
+    # The earlier version stays complete for a reader that still holds it.
+    assert old.count() == 2
+
+
+def test_passing_gate_publishes_models(spark, scratch):
+    exports = {e: df.drop("_extracted_at", "_source") for e, df in worked_case(spark).items()}
+    categories = spark.createDataFrame([("Halters",), ("Reins",), ("Bridles",)], "category string")
+    run = datetime(2024, 4, 1, 6, 0, tzinfo=timezone.utc)
+    lenient = Settings(min_products=1, min_order_lines=1)
+    spark.sql("CREATE DATABASE IF NOT EXISTS gate_pass")
+    lake = os.path.join(scratch, "lake")
+    for _ in range(2):
+        rows = refresh_lakehouse(spark, exports, categories, lake, "csv", run, lenient, database="gate_pass").collect()
+        assert {r.passed for r in rows} == {True}
+    assert spark.table("gate_pass.fct_orders").count() == 6
+    assert spark.table("gate_pass.mart_channel_performance").count() == 3
 
 
 def test_failed_gate_publishes_nothing(spark, scratch):
     exports = {e: df.drop("_extracted_at", "_source") for e, df in worked_case(spark).items()}
     categories = spark.createDataFrame([("Halters",), ("Reins",), ("Bridles",)], "category string")
     run = datetime(2024, 4, 1, 6, 0, tzinfo=timezone.utc)
-    rows = refresh_lakehouse(spark, exports, categories, os.path.join(scratch, "lake"), "csv", run, database=None).collect()
+    spark.sql("CREATE DATABASE IF NOT EXISTS gate_probe")
+    rows = refresh_lakehouse(spark, exports, categories, os.path.join(scratch, "lake"), "csv", run, database="gate_probe").collect()
     assert {r.passed for r in rows} == {False}
     assert {r.table_name: r.row_count for r in rows}["fct_orders"] == 6
-    assert not spark.catalog.tableExists("mart_sku_velocity")
+    assert spark.catalog.listTables("gate_probe") == []
     reports = [os.path.join(dp, f) for dp, _, fs in os.walk(os.path.join(scratch, "lake")) for f in fs if f.endswith(".json")]
     lines = [json.loads(line) for p in reports for line in open(p)]
     assert len(lines) == 17 and {line["generated_at"] for line in lines} == {"2024-04-01T06:00:00+00:00"}
