@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,15 +175,16 @@ class Cleaned:
     def valid(self) -> DataFrame:
         return self.tagged.filter(F.col(REJECT_REASON).isNull())
 
-    @property
+    @cached_property
     def winners(self) -> DataFrame:
         """Clean rows plus the identity of the raw row each one came from."""
-        return pick_winners(self.valid, self.rule, [ROW_ID]).select(*self.rule.output_columns(), ROW_ID)
+        is_valid = F.col(REJECT_REASON).isNull()
+        return pick_winners(self.tagged, self.rule, [ROW_ID], where=is_valid).select(*self.rule.output_columns(), ROW_ID)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """The clean table."""
-        return self.winners.select(*self.rule.output_columns())
+        return self.winners.drop(ROW_ID)
 
     @property
     def rejects(self) -> DataFrame:
@@ -195,6 +197,7 @@ class Cleaned:
         )
         return invalid.unionByName(duplicates)
 
+    @cached_property
     def _tally(self) -> DataFrame:
         reasons = [r for r, _ in self.rule.rejections()]
         counts = [F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col(REJECT_REASON).isNull()).alias("valid_rows")]
@@ -204,7 +207,7 @@ class Cleaned:
 
     def report(self) -> DataFrame:
         """One row: entity, rows_in, rows_out, rows_rejected."""
-        return self._tally().select(
+        return self._tally.select(
             F.lit(self.entity).alias("entity"),
             "rows_in",
             "rows_out",
@@ -219,7 +222,7 @@ class Cleaned:
             F.struct(F.lit(DUPLICATE).alias("reason"), (F.col("valid_rows") - F.col("rows_out")).alias("n"))
         )
         return (
-            self._tally()
+            self._tally
             .select(F.explode(F.array(*pairs)).alias("p"))
             .filter(F.col("p.n") > 0)
             .select(
@@ -230,20 +233,27 @@ class Cleaned:
         )
 
 
-def pick_winners(valid: DataFrame, rule: CleaningRule, extra: list[str] | None = None, keep_raw: bool = False) -> DataFrame:
+def pick_winners(
+    valid: DataFrame,
+    rule: CleaningRule,
+    extra: list[str] | None = None,
+    keep_raw: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
     """Per key, the valid row smallest by the rule's order, then by the `extra` columns.
 
     With a unique `extra` column (the row identity) the choice is deterministic.
     Without one, `keep_raw` breaks ties on the raw text and carries the `_raw`
     struct along, so that winners of winners (for example of stream batches) can be
-    combined by calling this again with the same result.
+    combined by calling this again with the same result. `where`, when given,
+    limits the candidates to the rows where it holds.
     """
     extra = list(extra or [])
     parsed = [n for n, _ in rule.parse()]
     raw_tiebreak = [f"_raw.{c}" for c in rule.raw_columns] if keep_raw else []
     carried = ["_raw"] if keep_raw else []
     payload = [c for c in parsed if c not in rule.keys] + carried + extra
-    picked = keep_first(valid, rule.keys, list(rule.order) + raw_tiebreak + extra, payload)
+    picked = keep_first(valid, rule.keys, list(rule.order) + raw_tiebreak + extra, payload, where)
     derived = [e.alias(n) for n, e in rule.derive()]
     return picked.select(*parsed, *derived, *carried, *extra)
 

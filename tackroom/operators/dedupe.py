@@ -30,11 +30,20 @@ def keep_first(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
-    """One row per distinct `keys` (NULLs group together): the row smallest by `order`.
+    """One row per distinct `keys` (NULLs group together): the row smallest by `order`
+    among the rows where `where` holds; keys without such a row are dropped.
 
     Returns the key columns followed by `payload`. `order` may overlap `payload`;
-    put enough columns in `order` to make the choice deterministic.
+    put enough columns in `order` to make the choice deterministic. Passing the
+    condition here rather than filtering first keeps the row test above the
+    aggregation, where it runs in parallel with the rest of the map-side work.
     """
-    winner = F.min(F.struct(*nulls_last_fields(order), F.struct(*payload).alias("row"))).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.row.{p}").alias(p) for p in payload])
+    candidate = F.struct(*nulls_last_fields(order), F.struct(*payload).alias("row"))
+    if where is not None:
+        candidate = F.when(where, candidate)
+    picked = df.groupBy(*keys).agg(F.min(candidate).alias("_w"))
+    if where is not None:
+        picked = picked.filter(F.col("_w").isNotNull())
+    return picked.select(*keys, *[F.col(f"_w.row.{p}").alias(p) for p in payload])

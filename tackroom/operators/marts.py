@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.money import div_half_up, round_half_up
+from tackroom.sources.lake import materialize
 
 MONEY = "decimal(18,2)"
 
@@ -28,10 +29,11 @@ def trailing_sales(fct: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     and margin.
 
     The anchor is the greatest order_date over all lines. Windows are strict:
-    order_date > anchor - 7 days (or 28). The anchor is a one-row aggregate of the
-    per-day sales, broadcast to them.
+    order_date > anchor - 7 days (or 28). The per-day sales (at most one row per
+    sku and calendar day) are written once, so the anchor, a one-row aggregate
+    broadcast back to them, does not recompute the line fact.
     """
-    daily = sku_daily_sales(fct)
+    daily = materialize(sku_daily_sales(fct), "sku_daily_sales")
     anchor = daily.agg(F.max("order_date").alias("anchor_date"))
     short_from = F.date_sub("anchor_date", settings.short_window_days)
     long_from = F.date_sub("anchor_date", settings.long_window_days)

@@ -83,7 +83,7 @@ def mart_channel_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
+    wh = warehouse(spark, tables_dir).with_stored(("fct_orders",))
     return reports.kpi_summary(wh.dim_product, wh.fct_orders, wh.mart_sku_velocity)
 
 

@@ -139,14 +139,29 @@ class Warehouse:
             raise KeyError(name)
         return getattr(self, name)
 
+    def with_stored(self, names: tuple[str, ...]) -> "Warehouse":
+        """A warehouse over the same inputs whose named base models are written once.
+
+        Models are stored in the order given, each built on those stored before it,
+        so every clean table is computed a single time. Marts built afterwards read
+        the stored models.
+        """
+        stored = Warehouse.__new__(Warehouse)
+        stored.__dict__.update({k: v for k, v in self.__dict__.items() if k != "_model_override"})
+        stored._model_override = dict(getattr(self, "_model_override", {}))
+        for name in names:
+            if name not in BASE_MODELS:
+                raise ValueError(f"{name} is not a base model")
+            stored._model_override[name] = materialize(stored.model(name), name)
+        return stored
+
     def materialized(self, names: tuple[str, ...] = MODELS) -> dict[str, DataFrame]:
         """The named models, each computed once and checkpointed.
 
         Checks and reports that read the same model many times then reuse the
-        stored result instead of recomputing the cleaning and joins each time; the
-        checkpoint also cuts the lineage, so a lost executor reruns only reads.
+        stored dimension and facts instead of recomputing the cleaning and joins
+        each time; storing also cuts the lineage, so a lost executor reruns only
+        reads.
         """
-        clean = {e: materialize(self.clean(e), e) for e in ENTITIES}
-        built = Warehouse.from_clean_tables(self.spark, clean, self.settings)
-        built._model_override = {name: materialize(built.model(name), name) for name in BASE_MODELS}
+        built = self.with_stored(BASE_MODELS)
         return {name: built.model(name) for name in names}
