@@ -17,7 +17,8 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.keys import order_line_key
-from tackroom.functions.money import div_half_up, round_half_up
+from tackroom.functions.money import round_half_up
+from tackroom.operators import staging
 
 FEE_RATE_TYPE = DecimalType(6, 4)
 
@@ -28,11 +29,7 @@ def dim_product(clean_products: DataFrame) -> DataFrame:
     gross_margin = 1 - unit_cost / msrp, half-up to 4 places; NULL without a cost
     (or a zero msrp); negative when the cost exceeds the price.
     """
-    margin = div_half_up(F.col("msrp") - F.col("unit_cost"), F.col("msrp"), 4, 10)
-    return clean_products.select(
-        "sku", "category", "product_line", "title", "color", "size", "msrp", "unit_cost",
-        margin.alias("gross_margin"),
-    )
+    return staging.stg_products(clean_products)
 
 
 def dim_channel(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -96,13 +93,9 @@ def fct_orders(
     half-up to cents; line_net_margin is computed from the unrounded parts, then
     rounded. A NULL unit_cost gives NULL cost and margin.
     """
-    items = clean_items.select(
-        "order_id", "sku", "quantity", "unit_price",
-        F.coalesce("discount_pct", F.lit(0).cast(DecimalType(6, 4))).alias("discount_pct"),
-        "line_gross",
-    )
-    orders = clean_orders.select(
-        "order_id", "order_ts", "channel", "customer_state"
+    items = staging.stg_order_items(clean_items)
+    orders = staging.stg_orders(clean_orders).select(
+        "order_id", "order_ts", "order_date", "channel", "customer_state"
     ).filter(F.col("channel").isin(list(settings.channels)))
     prod = products.select("sku", "category", "unit_cost")
     lines = items.join(orders, "order_id").join(prod, "sku")
@@ -114,7 +107,7 @@ def fct_orders(
             "order_line_key"
         ),
         "order_id",
-        F.to_date("order_ts").alias("order_date"),
+        "order_date",
         "order_ts",
         "channel",
         "customer_state",
@@ -136,7 +129,7 @@ def fct_inventory_snapshot(clean_inventory: DataFrame, products: DataFrame) -> D
     below_reorder_point is on_hand_units <= reorder_point, false when either is NULL.
     """
     prod = products.select("sku", "category")
-    return clean_inventory.join(prod, "sku").select(
+    return staging.stg_inventory(clean_inventory).join(prod, "sku").select(
         "snapshot_date",
         "sku",
         "category",

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, RISK_CLASSES, Settings
-from tackroom.functions.money import round_half_up
-from tackroom.operators.marts import margin_pct
+from tackroom.functions.money import div_half_up, round_half_up
+from tackroom.operators.marts import margin_pct, stockout_risk
 from tackroom.operators.model import channel_type
 from tackroom.operators.ranking import rank_with_running_total
 
@@ -258,3 +258,38 @@ def sku_abc_classes(products: DataFrame, fct: DataFrame) -> DataFrame:
         .otherwise("C")
     )
     return ranked.select("sku", "revenue", "revenue_rank", share.alias("cumulative_share"), cls.alias("abc_class"))
+
+
+def stockout_risk_history(fct: DataFrame, fct_inventory: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per stock count (sku, day): units sold in the 28 days up to and including that day,
+    days of cover and the risk class the velocity mart would have shown on that day.
+
+    Daily sales and stock counts of a sku are stacked into one series and a range
+    window over the last 28 calendar days sums the sales; the window is per sku and
+    holds at most two rows per calendar day, so no product's history grows with
+    the number of order lines.
+    """
+    window = settings.long_window_days
+    sales = fct.groupBy("sku", F.col("order_date").alias("day")).agg(F.sum("quantity").alias("units"))
+    counts = fct_inventory.select(
+        "sku", F.col("snapshot_date").alias("day"), "on_hand_units", "reorder_point", F.lit(True).alias("_count")
+    )
+    series = sales.select(
+        "sku", "day", F.lit(None).cast("int").alias("on_hand_units"), F.lit(None).cast("int").alias("reorder_point"),
+        F.lit(False).alias("_count"), "units",
+    ).unionByName(counts.withColumn("units", F.lit(0).cast("bigint")))
+    day_number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("sku").orderBy(day_number).rangeBetween(-(window - 1), 0)
+    with_units = series.withColumn("units_28d", F.sum("units").over(trailing).cast("bigint")).filter("_count")
+    cover = F.when(
+        F.col("units_28d") > 0, div_half_up(F.col("on_hand_units").cast("bigint") * window, F.col("units_28d"), 1, 12)
+    )
+    return with_units.select(
+        "sku",
+        F.col("day").alias("snapshot_date"),
+        "units_28d",
+        "on_hand_units",
+        "reorder_point",
+        cover.alias("days_of_cover"),
+        stockout_risk(F.col("units_28d"), F.col("on_hand_units"), settings).alias("stockout_risk"),
+    )

@@ -147,6 +147,11 @@ def sku_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sku_abc_classes(wh.dim_product, wh.fct_orders)
 
 
+def stockout_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.stockout_risk_history(wh.fct_orders, wh.fct_inventory_snapshot, wh.settings)
+
+
 # Audits
 def join_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)

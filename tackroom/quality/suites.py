@@ -3,12 +3,11 @@ declared column tests of every model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, RISK_CLASSES, Settings
-from tackroom.quality.expectations import ERROR, WARN, Suite, unique_violations
-from tackroom.operators.audits import orphan_count
+from tackroom.quality.expectations import ERROR, WARN, Suite
 
 
 def catalog_suite(products: DataFrame, categories: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Suite:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
 
 from tackroom.sources.entities import ENTITIES, ENTITY_COLUMNS, LINEAGE, RAW_TABLE, raw_schema
 from tackroom.sources.lake import table_path
@@ -129,3 +130,42 @@ def validate_bundle(tables: Mapping[str, DataFrame]) -> None:
         absent = [c for c in ENTITY_COLUMNS[e] if c not in tables[e].columns]
         if absent:
             raise ValueError(f"{e} lacks columns {absent}")
+
+
+def export_text(c: Column, dtype: DataType) -> Column:
+    """A typed export value as nullable text, the way a spreadsheet shows it.
+
+    Floating-point values go through a decimal so that 1e7 lands as '10000000.0',
+    never '1.0E7'; NaN lands as NULL, like any missing value.
+    """
+    if isinstance(dtype, (DoubleType, FloatType)):
+        fixed = F.regexp_replace(c.try_cast(DecimalType(38, 10)).cast("string"), r"(\.[0-9]+?)0*$", "$1")
+        return F.when(~F.isnan(c), fixed)
+    return c.cast("string")
+
+
+def stringify(df: DataFrame) -> DataFrame:
+    """Every column of an export as nullable text (see export_text)."""
+    return df.select(*[export_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def load_source(spark: SparkSession, source: str, **options) -> dict[str, DataFrame]:
+    """The four entities from a source picked by name, case-insensitively.
+
+    'csv' and 'parquet' read exports from options['directory']; 'tables' takes
+    caller-supplied DataFrames from options['tables'] (entity to frame) and renders
+    them as text. An unknown source or a missing entity raises ValueError.
+    """
+    kind = source.strip().lower()
+    if kind in FORMATS:
+        if "directory" not in options:
+            raise ValueError(f"source {source!r} needs a directory")
+        tables = read_exports(spark, options["directory"], fmt=kind, names=options.get("names"))
+    elif kind == "tables":
+        given = options.get("tables") or {}
+        validate_bundle(given)
+        tables = {e: stringify(given[e].select(*ENTITY_COLUMNS[e])) for e in ENTITIES}
+    else:
+        raise ValueError(f"unknown source {source!r}; expected one of {FORMATS + ('tables',)}")
+    validate_bundle(tables)
+    return tables

@@ -80,3 +80,26 @@ def test_defects_round_trip(spark):
     # Cleaning undoes padding, '$' prices and copies; only lines given a bad quantity go.
     assert set(map(tuple, recleaned.collect())) <= set(map(tuple, items.collect()))
     assert recleaned.count() == items.count() - clean(dirty, "order_items").rejects.filter("reject_reason = 'bad_quantity'").count()
+
+
+def test_load_source_by_name(spark, scratch):
+    import pytest
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    from tackroom.sources.exports import load_source
+
+    typed = spark.createDataFrame(
+        [("S1", 1e7, float("nan")), ("S2", 12.3, None)],
+        StructType([StructField("sku", StringType()), StructField("msrp", DoubleType()), StructField("unit_cost", DoubleType())]),
+    )
+    cols = ["category", "product_line", "title", "color", "size"]
+    for c in cols:
+        typed = typed.withColumn(c, typed.sku)
+    tables = {e: df.drop("_extracted_at", "_source") for e, df in worked_case(spark).items()}
+    tables["products"] = typed
+    got = load_source(spark, "Tables", tables=tables)
+    assert sorted((r.sku, r.msrp, r.unit_cost) for r in got["products"].collect()) == [
+        ("S1", "10000000.0", None), ("S2", "12.3", None)]
+    with pytest.raises(ValueError):
+        load_source(spark, "ftp", directory=scratch)
+    with pytest.raises(ValueError):
+        load_source(spark, "tables", tables={"products": typed})
