@@ -1,7 +1,7 @@
 """Reports over the star schema: headline figures, rankings, calendars and policies.
 
 All of them aggregate the line or stock fact first and join only the small
-per-sku or per-day results. Where a contract needs a calendar of days x channels,
+per-sku or per-day results. Where a report needs a calendar of days x channels,
 the channels are generated next to each day rather than cross-joined.
 """
 

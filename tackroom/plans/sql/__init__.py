@@ -22,7 +22,7 @@ def statement(query: str) -> str:
     return f"WITH {_text(PRELUDE).strip().rstrip(',')},\n{_text(query + '.sql').strip()}"
 
 
-def reference_sql() -> dict[str, str]:
+def query_statements() -> dict[str, str]:
     """Every query that has a SQL statement, by name."""
     names = sorted(
         p.name[: -len(".sql")]

@@ -121,7 +121,7 @@ def model_contracts(models: dict[str, DataFrame], categories: DataFrame) -> Data
     SQL constraint meaning: NULL is exempt from unique, accepted values and
     relationships; not_null counts NULL rows.
     """
-    suite = Suite("model contracts")
+    suite = Suite("model column tests")
     for model, column, test, arg in MODEL_TESTS:
         df = models[model]
         label = f"{model}.{column} {test}"

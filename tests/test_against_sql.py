@@ -7,10 +7,10 @@ import duckdb
 import pytest
 
 from tackroom.plans import queries
-from tackroom.plans.sql import reference_sql
+from tackroom.plans.sql import query_statements
 
 TABLES = ("products", "order_headers", "order_items", "inventory_snapshots", "category_list")
-SQL = reference_sql()
+SQL = query_statements()
 
 
 def _norm(v):
