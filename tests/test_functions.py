@@ -64,3 +64,18 @@ def test_keys(spark):
     assert one(spark, order_line_key(F.lit("o1"), F.lit(None).cast("string"), F.lit(2), F.lit(1).cast("decimal(18,4)"))) is None
     b = one(spark, stable_bucket(F.lit("x"), F.lit("y")))
     assert 0 <= b < 10000 and b == one(spark, stable_bucket(F.lit("x"), F.lit("y")))
+
+
+def test_parsing_ignores_session_time_zone(spark):
+    from tackroom.functions.parse import utc_date_of_iso_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in New York on that day; a time without zone keeps it.
+        assert str(one(spark, local_timestamp(F.lit("2025-03-09 02:30:00")))) == "2025-03-09 02:30:00"
+        # 03:00 UTC is still the previous evening in New York; the export date is the UTC one.
+        assert str(one(spark, utc_date_of_iso_instant(F.lit("2025-03-02T03:00:00+00:00")))) == "2025-03-02"
+        assert str(one(spark, utc_date_of_iso_instant(F.lit("2025-03-02T01:00:00+05:00")))) == "2025-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
