@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.parse import local_timestamp, utc_date_of_iso_instant
+from tackroom.operators.joins import dimension_join
 from tackroom.sources.entities import LINEAGE
 
 MONEY = "decimal(18,2)"
@@ -57,7 +58,7 @@ def join_drop_audit(
     orders = clean_orders.select("order_id", F.col("channel").alias("_channel"), F.lit(True).alias("_has_order"))
     skus = products.select("sku").distinct().withColumn("_has_product", F.lit(True))
     lines = clean_items.select("order_id", "sku", "quantity", "line_gross")
-    tagged = lines.join(orders, "order_id", "left").join(skus, "sku", "left")
+    tagged = dimension_join(lines.join(orders, "order_id", "left"), skus, "sku", "left")
     reason = (
         F.when(F.col("_has_order").isNull(), "no_order")
         .when(F.col("_has_product").isNull(), "no_product")

@@ -1,0 +1,52 @@
+"""Joining a large fact to a dimension whose size is not known in advance.
+
+The dimension is counted first. Under `broadcast_rows` rows it is broadcast, a
+size proven by that count. Beyond it, the join is shuffled on the key, and keys
+that hold a large share of the fact rows (one best-selling sku may hold a third
+of all lines) are salted: their fact rows are spread over `salts` buckets by a
+hash of the row, and their dimension rows are repeated once per bucket, so no
+task receives a whole hot key. Hot keys are found from per-key counts, a partial
+aggregate; at most 1 / hot_share keys can qualify, so the list is bounded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+SALTS = 32
+HOT_SHARE = 0.01
+SALT = "_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Key values holding at least `share` of the fact's rows (at most 1 / share of them)."""
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_t"))
+    hot = counts.crossJoin(F.broadcast(total)).filter(F.col("_n") >= F.col("_t") * F.lit(share))
+    return [r[key] for r in hot.select(key).filter(F.col(key).isNotNull()).collect()]
+
+
+def dimension_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+    salts: int = SALTS,
+    hot_share: float = HOT_SHARE,
+) -> DataFrame:
+    """fact JOIN dim USING (key), broadcasting only a dimension of proven small size and
+    salting hot keys otherwise. The result equals the plain join."""
+    if dim.count() <= broadcast_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    hot = hot_keys(fact, key, hot_share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted_fact = fact.withColumn(SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    buckets = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+    salted_dim = dim.withColumn(SALT, F.explode(buckets.otherwise(F.array(F.lit(0).cast("long")))))
+    return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)

@@ -108,7 +108,10 @@ class Warehouse:
         stored = self._stored("fct_orders")
         if stored is not None:
             return stored
-        return model.fct_orders(self.clean_order_items, self.clean_orders, self.dim_product, self.settings)
+        # Choosing the product join strategy counts the products, so the plan is built once.
+        if "_fct_orders" not in self.__dict__:
+            self._fct_orders = model.fct_orders(self.clean_order_items, self.clean_orders, self.dim_product, self.settings)
+        return self._fct_orders
 
     @property
     def fct_inventory_snapshot(self) -> DataFrame:
@@ -147,7 +150,7 @@ class Warehouse:
         the stored models.
         """
         stored = Warehouse.__new__(Warehouse)
-        stored.__dict__.update({k: v for k, v in self.__dict__.items() if k != "_model_override"})
+        stored.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("_model_override", "_fct_orders")})
         stored._model_override = dict(getattr(self, "_model_override", {}))
         for name in names:
             if name not in BASE_MODELS:

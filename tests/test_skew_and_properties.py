@@ -68,3 +68,17 @@ def test_keep_first_matches_brute_force(spark, rows):
         best = sorted(group.itertuples(index=False), key=lambda r: tuple((v is None or v != v, v if v is not None and v == v else 0) for v in (r.a, r.b, r.c)))[0]
         expected.append(tuple(None if (v is None or v != v) else v for v in best))
     assert got == sorted(expected, key=repr)
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from tackroom.operators.joins import dimension_join, hot_keys
+
+    raw = hot_key_case(spark)
+    wh = Warehouse(spark, raw)
+    lines = wh.clean_order_items.select("order_id", "sku", "quantity")
+    products = wh.dim_product.select("sku", "category")
+    assert hot_keys(lines, "sku", 0.2) == ["S000"]
+    plain = sorted(map(tuple, lines.join(products, "sku").collect()))
+    salted = dimension_join(lines, products, "sku", broadcast_rows=0, salts=8, hot_share=0.2)
+    assert sorted(map(tuple, salted.collect())) == plain
+    assert "_salt" not in salted.columns
