@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 from tackroom.sources.entities import ENTITIES, ENTITY_COLUMNS, LINEAGE, RAW_TABLE, raw_schema
 from tackroom.sources.lake import table_path
@@ -169,3 +169,26 @@ def load_source(spark: SparkSession, source: str, **options) -> dict[str, DataFr
         raise ValueError(f"unknown source {source!r}; expected one of {FORMATS + ('tables',)}")
     validate_bundle(tables)
     return tables
+
+
+def clean_as_export(clean: DataFrame, entity: str) -> DataFrame:
+    """A clean entity rendered back to export text: the canonical columns plus lineage.
+
+    Decimals lose trailing zeros, times print as 'yyyy-MM-dd HH:mm:ss' and dates as
+    'yyyy-MM-dd', so cleaning the result again gives the same clean rows.
+    """
+    fields = {f.name: f.dataType for f in clean.schema.fields}
+    cols = []
+    for name in ENTITY_COLUMNS[entity] + LINEAGE:
+        dtype = fields[name]
+        c = F.col(name)
+        if isinstance(dtype, DecimalType):
+            text = F.regexp_replace(c.cast("string"), r"(\.[0-9]+?)0*$", "$1")
+        elif isinstance(dtype, (TimestampNTZType, TimestampType)):
+            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif isinstance(dtype, DateType):
+            text = F.date_format(c, "yyyy-MM-dd")
+        else:
+            text = c.cast("string")
+        cols.append(text.alias(name))
+    return clean.select(*cols)

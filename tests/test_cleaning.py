@@ -70,3 +70,14 @@ def test_cleaning_clean_output_rejects_nothing(spark):
     assert sorted(map(tuple, again.rows.collect())) == sorted(map(tuple, items.collect()))
     orders = clean(raw["orders"], "orders").rows
     assert clean(orders_as_text(orders), "orders").rejects.count() == 0
+
+
+def test_cleaning_is_idempotent_for_every_entity(spark, data_dir):
+    from tackroom.sources.exports import clean_as_export, read_raw_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/odd")
+    for entity, frame in raw.items():
+        first = clean(frame, entity).rows
+        second = clean(clean_as_export(first, entity), entity)
+        assert second.rejects.count() == 0, entity
+        assert sorted(map(tuple, second.rows.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr), entity

@@ -79,3 +79,34 @@ def test_parsing_ignores_session_time_zone(spark):
         assert str(one(spark, utc_date_of_iso_instant(F.lit("2025-03-02T01:00:00+05:00")))) == "2025-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _repair_by_hand(text):
+    """Plain-Python price repair: keep digits and dots, then read a decimal if it is one."""
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    if text is None:
+        return None
+    kept = re.sub(r"[^0-9.]", "", text)
+    if not re.fullmatch(r"[0-9]*\.?[0-9]*", kept) or kept in ("", "."):
+        return None
+    try:
+        return Decimal(kept).quantize(Decimal("0.0001"))
+    except InvalidOperation:
+        return None
+
+
+def test_repair_price_matches_plain_python(spark):
+    from hypothesis import given, settings, strategies as st
+
+    texts = st.lists(st.text(alphabet="0123456789.$,-a ", min_size=0, max_size=9), min_size=1, max_size=40)
+
+    @settings(max_examples=10, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r.v for r in df.select(repair_price("t").alias("v")).collect()]
+        assert got == [_repair_by_hand(t) for t in batch]
+
+    check()
