@@ -3,7 +3,7 @@ SELECT model, column_name, test, CAST(violations AS BIGINT) AS violations, viola
            (SELECT count(*) FROM (SELECT sku FROM dim_product WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1)) AS violations
     UNION ALL SELECT 2, 'dim_product', 'sku', 'not_null', (SELECT count(*) FROM dim_product WHERE sku IS NULL)
     UNION ALL SELECT 3, 'dim_product', 'category', 'not_null', (SELECT count(*) FROM dim_product WHERE category IS NULL)
-    UNION ALL SELECT 4, 'dim_product', 'category', 'accepted_values',
+    UNION ALL SELECT 4, 'dim_product', 'category', 'accepted',
            (SELECT count(*) FROM dim_product WHERE category IS NOT NULL AND category NOT IN (SELECT category FROM category_list))
     UNION ALL SELECT 5, 'dim_product', 'msrp', 'not_null', (SELECT count(*) FROM dim_product WHERE msrp IS NULL)
     UNION ALL SELECT 6, 'dim_product', 'gross_margin', 'not_null', (SELECT count(*) FROM dim_product WHERE gross_margin IS NULL)
@@ -29,7 +29,7 @@ SELECT model, column_name, test, CAST(violations AS BIGINT) AS violations, viola
     UNION ALL SELECT 20, 'mart_sku_velocity', 'sku', 'unique',
            (SELECT count(*) FROM (SELECT sku FROM mart_sku_velocity WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1))
     UNION ALL SELECT 21, 'mart_sku_velocity', 'sku', 'not_null', (SELECT count(*) FROM mart_sku_velocity WHERE sku IS NULL)
-    UNION ALL SELECT 22, 'mart_sku_velocity', 'stockout_risk', 'accepted_values',
+    UNION ALL SELECT 22, 'mart_sku_velocity', 'stockout_risk', 'accepted',
            (SELECT count(*) FROM mart_sku_velocity WHERE stockout_risk IS NOT NULL
                AND stockout_risk NOT IN ('no_recent_sales', 'reorder_now', 'watch', 'healthy'))
     UNION ALL SELECT 23, 'mart_channel_performance', 'channel', 'unique',

@@ -91,7 +91,7 @@ MODEL_TESTS: tuple[tuple[str, str, str, object], ...] = (
     ("dim_product", "sku", "unique", None),
     ("dim_product", "sku", "not_null", None),
     ("dim_product", "category", "not_null", None),
-    ("dim_product", "category", "accepted_values", "categories"),
+    ("dim_product", "category", "accepted", "categories"),
     ("dim_product", "msrp", "not_null", None),
     ("dim_product", "gross_margin", "not_null", None),
     ("dim_channel", "channel", "unique", None),
@@ -109,7 +109,7 @@ MODEL_TESTS: tuple[tuple[str, str, str, object], ...] = (
     ("fct_inventory_snapshot", "sku", "relationships", ("dim_product", "sku")),
     ("mart_sku_velocity", "sku", "unique", None),
     ("mart_sku_velocity", "sku", "not_null", None),
-    ("mart_sku_velocity", "stockout_risk", "accepted_values", RISK_CLASSES),
+    ("mart_sku_velocity", "stockout_risk", "accepted", RISK_CLASSES),
     ("mart_channel_performance", "channel", "unique", None),
     ("mart_channel_performance", "channel", "not_null", None),
 )
@@ -129,7 +129,7 @@ def model_contracts(models: dict[str, DataFrame], categories: DataFrame) -> Data
             suite.not_null(df, model, column, name=label)
         elif test == "unique":
             suite.unique(df, model, [column], ignore_nulls=True, name=label)
-        elif test == "accepted_values":
+        elif test == "accepted":
             allowed = categories.select("category") if arg == "categories" else list(arg)
             suite.in_set(df, model, column, allowed, name=label)
         else:
