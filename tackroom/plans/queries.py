@@ -286,7 +286,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = suites.suite_results(_suites(wh, category_list(spark, tables_dir)))
     report = suites.quality_report(results, refresh.iso_utc(refresh.current_run_time()))
     path = suites.write_quality_report(report, scratch_path(spark, "quality_report"))
-    return spark.read.schema(report.schema).json(path)
+    return suites.read_quality_report(spark, path)
 
 
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:

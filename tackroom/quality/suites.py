@@ -49,13 +49,17 @@ def inventory_suite(fct_inventory: DataFrame, products: DataFrame, settings: Set
     )
 
 
+CHECK_ORDER = "check_order"
+
+
 def suite_results(suites: list[Suite]) -> DataFrame:
-    """All results of several suites, in suite order: expectation, success, violations, severity."""
+    """All results of several suites, in suite order: expectation, success, violations,
+    severity, and check_order (the position of the check across the suites)."""
     out = None
     for n, suite in enumerate(suites):
-        part = suite.run_numbered().withColumn("_suite", F.lit(n))
+        part = suite.run_numbered().withColumn(CHECK_ORDER, F.col("_ordinal") + F.lit(1000 * n)).drop("_ordinal")
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("_suite", "_ordinal").drop("_suite", "_ordinal")
+    return out.orderBy(CHECK_ORDER).select("expectation", "success", "violations", "severity", CHECK_ORDER)
 
 
 def quality_gate(results: DataFrame) -> DataFrame:
@@ -71,21 +75,49 @@ def quality_gate(results: DataFrame) -> DataFrame:
     )
 
 
+REPORT_COLUMNS = ("expectation", "success", "violations", "severity", "passed", "total", "failed", "generated_at")
+
+
 def quality_report(results: DataFrame, generated_at: str) -> DataFrame:
-    """Every result with the run's verdict and totals repeated, and the run time as text."""
+    """Every result with the run's verdict and totals repeated, and the run time as text.
+    The gate is a one-row aggregate, broadcast to the results."""
     gate = quality_gate(results).select("passed", "total", "failed")
+    order = [F.col(CHECK_ORDER)] if CHECK_ORDER in results.columns else []
     return results.crossJoin(F.broadcast(gate)).select(
-        "expectation", "success", "violations", "severity", "passed", "total", "failed",
-        F.lit(generated_at).alias("generated_at"),
+        *REPORT_COLUMNS[:-1], F.lit(generated_at).alias("generated_at"), *order
     )
 
 
+def report_document(report: DataFrame) -> DataFrame:
+    """The report as one row: run time, verdict and totals, and the results in check order.
+
+    The results array holds one entry per check, so its size is the size of the
+    suites, not of the data.
+    """
+    entry = F.struct("expectation", "success", "violations", "severity")
+    position = F.col(CHECK_ORDER) if CHECK_ORDER in report.columns else F.lit(0)
+    return report.groupBy("generated_at", "passed", "total", "failed").agg(
+        F.sort_array(F.collect_list(F.struct(position.alias("position"), entry.alias("check")))).alias("_checks")
+    ).select("generated_at", "passed", "total", "failed", F.col("_checks.check").alias("results"))
+
+
 def write_quality_report(report: DataFrame, path: str) -> str:
-    """Store the report as one JSON document (one line per result) at `path`."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Store the report at `path` as a single JSON document (see report_document)."""
+    report_document(report).coalesce(1).write.mode("overwrite").json(path)
     return path
 
 
+def read_quality_report(spark, path: str) -> DataFrame:
+    """A stored report read back as one row per check, in check order."""
+    doc = spark.read.schema(
+        "generated_at string, passed boolean, total bigint, failed bigint, "
+        "results array<struct<expectation:string, success:boolean, violations:bigint, severity:string>>"
+    ).json(path)
+    return doc.select("generated_at", "passed", "total", "failed", F.posexplode("results").alias("_pos", "r")).orderBy(
+        "_pos"
+    ).select("r.expectation", "r.success", "r.violations", "r.severity", "passed", "total", "failed", "generated_at")
+
+
 # The declared column tests per model: (model, column, test, argument).
 MODEL_TESTS: tuple[tuple[str, str, str, object], ...] = (
     ("dim_product", "sku", "unique", None),

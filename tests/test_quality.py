@@ -78,8 +78,17 @@ def test_gate_and_report_on_worked_case(spark):
     assert failed == {"dim_product row count >= 100", "fct_orders row count >= 1000"}
     gate = suites.quality_gate(results).first()
     assert (gate.passed, gate.total, gate.failed, gate.error_failures) == (False, 17, 2, 2)
-    report = suites.quality_report(results, "2024-04-01T06:00:00+00:00").collect()
-    assert {(r.passed, r.total, r.failed, r.generated_at) for r in report} == {(False, 17, 2, "2024-04-01T06:00:00+00:00")}
+    report = suites.quality_report(results, "2024-04-01T06:00:00+00:00")
+    assert {(r.passed, r.total, r.failed, r.generated_at) for r in report.collect()} == {(False, 17, 2, "2024-04-01T06:00:00+00:00")}
+    import os
+    import tempfile
+    import json
+    path = suites.write_quality_report(report, os.path.join(tempfile.mkdtemp(), "report"))
+    files = [f for f in os.listdir(path) if f.endswith(".json")]
+    documents = [json.loads(line) for f in files for line in open(os.path.join(path, f))]
+    assert len(documents) == 1 and documents[0]["passed"] is False and len(documents[0]["results"]) == 17
+    back = suites.read_quality_report(spark, path).collect()
+    assert [r.expectation for r in back] == [r.expectation for r in rows]
 
 
 def test_checks_fail_on_dirty_facts(spark):

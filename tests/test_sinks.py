@@ -68,8 +68,9 @@ def test_failed_gate_publishes_nothing(spark, scratch):
     assert {r.table_name: r.row_count for r in rows}["fct_orders"] == 6
     assert spark.catalog.listTables("gate_probe") == []
     reports = [os.path.join(dp, f) for dp, _, fs in os.walk(os.path.join(scratch, "lake")) for f in fs if f.endswith(".json")]
-    lines = [json.loads(line) for p in reports for line in open(p)]
-    assert len(lines) == 17 and {line["generated_at"] for line in lines} == {"2024-04-01T06:00:00+00:00"}
+    documents = [json.loads(line) for p in reports for line in open(p)]
+    assert len(documents) == 1 and len(documents[0]["results"]) == 17
+    assert documents[0]["generated_at"] == "2024-04-01T06:00:00+00:00"
 
 
 def test_defects_round_trip(spark):
