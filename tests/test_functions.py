@@ -110,3 +110,28 @@ def test_repair_price_matches_plain_python(spark):
         assert got == [_repair_by_hand(t) for t in batch]
 
     check()
+
+
+def test_div_half_up_matches_python_decimal(spark):
+    from decimal import ROUND_HALF_UP, localcontext
+
+    from hypothesis import given, settings, strategies as st
+
+    amounts = st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False)
+    pairs = st.lists(st.tuples(amounts, amounts), min_size=1, max_size=30)
+
+    def by_hand(n, d, places):
+        if d == 0:
+            return None
+        with localcontext() as ctx:
+            ctx.prec = 60
+            return (n / d).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+    @settings(max_examples=10, deadline=None)
+    @given(pairs, st.sampled_from([0, 1, 3]))
+    def check(batch, places):
+        df = spark.createDataFrame(batch, "n decimal(18,2), d decimal(18,2)")
+        got = [r.q for r in df.select(div_half_up(F.col("n"), F.col("d"), places).alias("q")).collect()]
+        assert got == [by_hand(n, d, places) for n, d in batch]
+
+    check()
