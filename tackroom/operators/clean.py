@@ -273,9 +273,20 @@ def tag(raw: DataFrame, rule: CleaningRule) -> DataFrame:
 
 
 def clean(raw: DataFrame, entity: str) -> Cleaned:
-    """Clean one raw entity ('products', 'orders', 'order_items' or 'inventory_snapshots')."""
+    """Clean one raw entity ('products', 'orders', 'order_items' or 'inventory_snapshots').
+
+    A raw table read by fewer tasks than the cluster runs at once (small files
+    that cannot be split) is hash-partitioned on its parsed key right after
+    parsing, so the deduplication needs no second shuffle. Such an input is at
+    most one split per core, so a hot key cannot overload a task; larger inputs
+    keep their splits and pre-aggregate in the map tasks.
+    """
     rule = RULES[entity]
-    return Cleaned(rule, tag(raw, rule))
+    tagged = tag(raw, rule)
+    target = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < target:
+        tagged = tagged.repartition(target, *rule.keys)
+    return Cleaned(rule, tagged)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
