@@ -277,9 +277,10 @@ def clean(raw: DataFrame, entity: str) -> Cleaned:
 
     A raw table read by fewer tasks than the cluster runs at once (small files
     that cannot be split) is hash-partitioned on its parsed key right after
-    parsing, so the deduplication needs no second shuffle. Such an input is at
-    most one split per core, so a hot key cannot overload a task; larger inputs
-    keep their splits and pre-aggregate in the map tasks.
+    parsing, so the deduplication needs no second shuffle. Such an input holds
+    less than one split per core, so even a key with a third of its rows gives a
+    task only a few splits' worth of work; larger inputs keep their splits and
+    pre-aggregate in the map tasks before any shuffle.
     """
     rule = RULES[entity]
     tagged = tag(raw, rule)
