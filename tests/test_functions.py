@@ -84,7 +84,7 @@ def test_parsing_ignores_session_time_zone(spark):
 def _repair_by_hand(text):
     """Plain-Python price repair: keep digits and dots, then read a decimal if it is one."""
     import re
-    from decimal import Decimal, InvalidOperation
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
     if text is None:
         return None
@@ -92,7 +92,7 @@ def _repair_by_hand(text):
     if not re.fullmatch(r"[0-9]*\.?[0-9]*", kept) or kept in ("", "."):
         return None
     try:
-        return Decimal(kept).quantize(Decimal("0.0001"))
+        return Decimal(kept).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
 
