@@ -70,18 +70,62 @@ def start_clean_stream(
     return writer.start()
 
 
-def read_clean_table(spark: SparkSession, entity: str, table_root: str) -> DataFrame:
-    """The clean table of a streamed entity: best candidate per key over all batches."""
-    rule = RULES[entity]
+UPTO = "_upto"
+
+
+def _read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
+    if path is None:
+        return None
     try:
-        candidates = spark.read.parquet(table_root)
+        return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _candidates(spark: SparkSession, table_root: str, base_root: str | None) -> DataFrame | None:
+    """The newest compacted base (if any) plus the batch outputs written after it."""
+    batches = _read_or_none(spark, table_root)
+    base = _read_or_none(spark, base_root)
+    if base is None:
+        return None if batches is None else batches.drop(BATCH)
+    upto = base.agg(F.max(UPTO)).first()[0]
+    newest = base.filter(F.col(UPTO) == upto).drop(UPTO)
+    if batches is None:
+        return newest
+    return newest.unionByName(batches.filter(F.col(BATCH) > upto).drop(BATCH))
+
+
+def read_clean_table(spark: SparkSession, entity: str, table_root: str, base_root: str | None = None) -> DataFrame:
+    """The clean table of a streamed entity: best candidate per key over the newest
+    compacted base and all batches after it (or over all batches without a base)."""
+    rule = RULES[entity]
+    candidates = _candidates(spark, table_root, base_root)
+    if candidates is None:
         return spark.createDataFrame([], tag(spark.createDataFrame([], raw_schema(entity)), rule).schema).select(
             *rule.output_columns()
         )
-    return pick_winners(candidates.drop(BATCH), rule, keep_raw=True).select(*rule.output_columns())
+    return pick_winners(candidates, rule, keep_raw=True).select(*rule.output_columns())
+
+
+def compact_clean_table(spark: SparkSession, entity: str, table_root: str, base_root: str) -> int | None:
+    """Write the current best candidates as a new base version and return the last batch
+    number it covers.
+
+    Later reads start from this base and skip the batch folders it covers (the batch
+    number is a partition column, so those folders are pruned, not read). Nothing is
+    deleted: earlier bases and batch folders stay readable for readers that hold
+    them. It may run while the stream runs: if a newer batch slips into the base it
+    is read again later, and taking the best candidate twice changes nothing.
+    """
+    batches = _read_or_none(spark, table_root)
+    if batches is None:
+        return None
+    upto = batches.agg(F.max(BATCH)).first()[0]
+    best = pick_winners(_candidates(spark, table_root, base_root), RULES[entity], keep_raw=True)
+    best.write.mode("overwrite").parquet(table_path(base_root, f"{UPTO}={upto}"))
+    return upto
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
