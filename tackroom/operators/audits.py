@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.parse import local_timestamp, utc_date_of_iso_instant
 from tackroom.operators.joins import dimension_join
+from tackroom.operators.spread import spread_small
 from tackroom.sources.entities import LINEAGE
 
 MONEY = "decimal(18,2)"
@@ -104,11 +105,13 @@ def delivery_counts(raw: DataFrame, table_name: str) -> DataFrame:
     """One row: rows_in, distinct_rows (all columns) and distinct_contents (without lineage).
 
     Two stacked partial aggregations: first per whole row, then per content. Exact
-    copies collapse in the map tasks, so a content repeated many times is cheap.
+    copies collapse in the map tasks, so a content repeated many times is cheap; a
+    small input is partitioned on its content first, so both run without another
+    shuffle.
     """
     columns = [c for c in raw.columns if c != "_row_id"]
     content = [c for c in columns if c not in LINEAGE]
-    per_row = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = spread_small(raw.select(*columns), content).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     per_content = per_row.groupBy(*content).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
     return per_content.agg(
         F.lit(table_name).alias("table_name"),

@@ -31,6 +31,7 @@ from tackroom.functions.parse import (
     truncated_int,
 )
 from tackroom.operators.dedupe import keep_first
+from tackroom.operators.spread import spread_small
 from tackroom.sources.entities import ENTITY_COLUMNS, LINEAGE
 
 REJECT_REASON = "reject_reason"
@@ -275,19 +276,12 @@ def tag(raw: DataFrame, rule: CleaningRule) -> DataFrame:
 def clean(raw: DataFrame, entity: str) -> Cleaned:
     """Clean one raw entity ('products', 'orders', 'order_items' or 'inventory_snapshots').
 
-    A raw table read by fewer tasks than the cluster runs at once (small files
-    that cannot be split) is hash-partitioned on its parsed key right after
-    parsing, so the deduplication needs no second shuffle. Such an input holds
-    less than one split per core, so even a key with a third of its rows gives a
-    task only a few splits' worth of work; larger inputs keep their splits and
-    pre-aggregate in the map tasks before any shuffle.
+    A raw table read by fewer tasks than the cluster runs at once is partitioned on
+    its parsed key right after parsing (see operators.spread), so deduplication
+    needs no second shuffle.
     """
     rule = RULES[entity]
-    tagged = tag(raw, rule)
-    target = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < target:
-        tagged = tagged.repartition(target, *rule.keys)
-    return Cleaned(rule, tagged)
+    return Cleaned(rule, spread_small(tag(raw, rule), rule.keys))
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Spreading small, unsplittable inputs over the cluster.
+
+A Parquet file with one row group is read by a single task, which would then
+parse and aggregate the whole table alone. When a frame has fewer partitions than
+the cluster's default parallelism, it is hash-partitioned on the columns the next
+aggregation groups by, so that aggregation runs on every core without a second
+shuffle. Such an input holds less than one split per core, so even a key with a
+third of its rows gives a task only a few splits' worth of work. Larger inputs
+keep their splits and pre-aggregate in the map tasks before any shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def spread_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`df`, hash-partitioned on `keys` if it has fewer partitions than the cluster's cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
