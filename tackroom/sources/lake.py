@@ -7,12 +7,16 @@ names in `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+_MADE: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
@@ -34,9 +38,55 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique location under the checkpoint directory for one run's output."""
+    """A new, unique location under the checkpoint directory for one run's output.
+
+    The process removes what it wrote there when it ends; `discard` does so earlier.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    if not _MADE:
+        atexit.register(_remove_all, spark)
+    _MADE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a location that `scratch_path` handed out in this process; others stay."""
+    if path in _MADE:
+        _MADE.remove(path)
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _remove_all(spark: SparkSession) -> None:
+    for path in list(_MADE):
+        try:
+            discard(spark, path)
+        except (Py4JError, OSError):  # the JVM has already gone
+            return
+
+
+class Scratch:
+    """The intermediate tables of one job, stored as Parquet and dropped once used.
+
+    Writing a table cuts its lineage: a lost executor only rereads files.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` once and return a frame that reads it back."""
+        path = scratch_path(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        self._paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that no lazy frame still reads."""
+        for name in names:
+            discard(self.spark, self._paths.pop(name))
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -46,9 +96,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     The result is computed a single time, later readers get columnar scans with
     pruning, and the lineage is cut: a lost executor only rereads files.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession).store(df, name)
 
 
 def table_path(root: str, name: str) -> str:
