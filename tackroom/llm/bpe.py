@@ -155,7 +155,7 @@ class WordBpe:
             if len(parts) > 1:
                 ids = {name: k.to_bytes(4, "little") for name, k in self.special.items()}
                 return [x for p in parts for x in ([ids[p]] if p in ids else self._split(p))]
-        if chunk.isascii():
+        if chunk.isascii() and chunk.isprintable():  # then the byte alphabet changes nothing
             return [w + END for w in self.words.findall(chunk.lower())]
         text = self.normalizer.normalize_str(chunk)
         return [w.encode().decode("latin-1").translate(self.alphabet) + END for w in self.words.findall(text)]
