@@ -1,7 +1,7 @@
 """The main text of web pages, by inference on the tree of their elements.
 
 Every element of a page is either content or something around it. What an element looks
-like (its tag, the words in its class, id and role, its own text) speaks for one or the
+like (its tag, the words in its class, id and role) speaks for one or the
 other, and so does its parent: content sits in content. This is a graphical model on a
 tree. Messages passed from the leaves to the root and back give each element's exact
 probability of being content. The model's tables are counted from labelled pages.
@@ -101,11 +101,7 @@ def parse(source: str) -> Page:
 
 def _evidence(page: Page) -> list[list[str]]:
     """What speaks for or against each element."""
-    length = [0] * len(page.tags)
-    for t in page.texts:
-        length[t.element] += len(t.text.strip())
-    sized = lambda n: "none" if not n else "short" if n < 25 else "some" if n < 100 else "long"
-    return [[f"<{tag}>", *hints, f"text {sized(n)}"] for tag, hints, n in zip(page.tags, page.hints, length)]
+    return [[f"<{tag}>", *hints] for tag, hints in zip(page.tags, page.hints)]
 
 
 @dataclass(frozen=True)
@@ -141,7 +137,7 @@ class TreeModel:
             total = parent[0] + parent[1]
             parent[0] /= total
             parent[1] /= total
-        belief = [0.0] * size  # the page itself is never content
+        belief = [own[0][1] / sum(own[0])] * size  # the page as a whole may be either
         for k in range(1, size):
             # What the parent believes without this child's own message.
             before = belief[page.parents[k]]
@@ -155,26 +151,31 @@ class TreeModel:
 def train(pages: Iterable[tuple[str, str]]) -> TreeModel:
     """Count the model's tables from pages (html, main text).
 
-    An element is content if most of the text below it is in the main text, compared block
-    by block; one without text takes its parent's label.
+    The innermost element with all of the main text is content, what is above or beside it is
+    not. Inside, an element is content if most of the text below it is in the main text,
+    compared block by block; one without text takes its parent's label.
     """
     seen, total = (Counter(), Counter()), [0, 0]
     steps = [[1.0, 1.0], [1.0, 1.0]]
     for source, main in pages:
         page, blocks = parse(source), {" ".join(b.split()) for b in main.split("\n")}
-        balance = [0] * len(page.tags)
+        within, below, above = ([0] * len(page.tags) for _ in range(3))
         whole: dict[int, str] = {}
         for t in page.texts:
             whole[t.block] = whole.get(t.block, "") + t.text
         for t in page.texts:
-            inside = " ".join(html.unescape(whole[t.block]).split()) in blocks
-            balance[t.element] += len(t.text.strip()) * (1 if inside else -1)
-        for k in range(len(balance) - 1, 0, -1):
-            balance[page.parents[k]] += balance[k]
-        labels = [0] * len(balance)
+            size = len(t.text.strip())
+            below[t.element] += size
+            within[t.element] += size * (" ".join(html.unescape(whole[t.block]).split()) in blocks)
+        for k in range(len(below) - 1, 0, -1):
+            below[page.parents[k]] += below[k]
+            within[page.parents[k]] += within[k]
+        for k in range(1, len(below)):
+            above[page.parents[k]] |= within[k] == within[0]
+        labels = [0] * len(below)
         for k, features in enumerate(_evidence(page)):
             if k:
-                labels[k] = int(balance[k] > 0) if balance[k] else labels[page.parents[k]]
+                labels[k] = int(2 * within[k] > below[k] and not above[k]) if below[k] else labels[page.parents[k]]
                 steps[labels[page.parents[k]]][labels[k]] += 1
             total[labels[k]] += 1
             seen[labels[k]].update(set(features))
