@@ -140,7 +140,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4)
     and n_dropped.
 
     A null or empty text is one empty line and becomes an empty text. All other columns
-    are kept; existing columns n_lines and n_dropped are replaced.
+    are kept; existing columns n_lines and n_dropped are replaced. The repeats are as many as
+    the corpus makes them, so they are merge-joined at every size.
     """
     runs = LineRuns(docs.sparkSession)
     repeats = repeated_lines(docs, runs, min_chars, batches)
@@ -152,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4)
     )
     own = repeats.select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
     return (
-        docs.join(own, F.col("doc_id") == F.col("_id"), "left")
+        docs.join(own.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
         .withColumn("_lines", text_lines(F.col("text")))
         .withColumns({"text": text, "n_lines": F.size(lines).cast("long"), "n_dropped": F.greatest(F.size("_repeats"), F.lit(0)).cast("long")})
         .drop("_id", "_repeats", "_lines")
