@@ -185,4 +185,4 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
     matched = phrase_matches(docs, items, window).select("doc_id").distinct()
-    return docs.join(matched, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(matched.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

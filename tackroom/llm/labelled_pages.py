@@ -6,18 +6,18 @@ parts that usually stand around it. The texts are invented; only their markup ma
 
 from __future__ import annotations
 
+# Markup with a place for each of its lines of text.
 CONTENT = [
-    ("h1", "How a saddle should fit"),
-    ("p", "A saddle that fits spreads the rider's weight over the long muscles beside the spine, and never rests on the spine itself."),
-    ("p", "Check it every season."),
-    ("h2", "What to look for"),
-    ("li", "Two fingers of room at the withers"),
-    ("li", "Even contact from front to back, without bridging in the middle"),
-    ("p", "Horses change shape with age, food and work. A tree that was right in spring can pinch in autumn, so watch for white hairs, dry patches in the sweat and a horse that steps away."),
-    ("blockquote", "No horse, no rider: fit comes first."),
-    ("td", "Width of the tree"),
-    ("pre", "narrow 28 cm, medium 30 cm, wide 32 cm"),
-    ("p", "Ask a fitter when in doubt."),
+    ("<h1>{}</h1>", ["How a saddle should fit"]),
+    ("<p>{}</p>", ["A saddle that fits spreads the rider's weight over the long muscles beside the spine, and never rests on the spine itself."]),
+    ("<p>{}</p>", ["Check it every season."]),
+    ("<h2>{}</h2>", ["What to look for"]),
+    ("<ul><li>{}</li><li>{}</li></ul>", ["Two fingers of room at the withers", "Even contact from front to back, without bridging in the middle"]),
+    ("<p>{}</p>", ["Horses change shape with age, food and work. Watch for white hairs, dry patches in the sweat and a horse that steps away."]),
+    ("<blockquote><p>{}</p></blockquote>", ["No horse, no rider: fit comes first."]),
+    ("<table><tr><td>{}</td><td>{}</td></tr></table>", ["Width of the tree", "30 cm"]),
+    ("<ol><li><a>{}</a></li><li>{}</li><li>{}</li></ol>", ["Measure", "Compare", "Ride"]),
+    ("<section><h3>{}</h3><div>{}</div></section>", ["A last word", "Ask a fitter when in doubt."]),
 ]
 WRAPPERS = [
     ("", ""),
@@ -44,8 +44,9 @@ AROUND = [
     '<div id="footer" class="footer copyright">All prices with tax. Pictures may differ from the goods.</div>',
 ]
 COMMENTS = [
-    '<section class="comments" id="comments"><h2>Comments</h2><div class="comment"><p>My mare had just this trouble, and a new tree helped at once. Thank you for writing it up!</p></div><div class="comment reply"><p>Same here.</p></div></section>',
-    '<ol class="commentlist discussion"><li class="comment"><p>I do not agree. Pads can do a lot when the tree is only a little wide.</p></li></ol>',
+    '<section class="comments" id="comments"><h2>Comments</h2><div class="comment"><p>My mare had just this trouble, and a new tree helped at once.</p></div><p>Same here.</p></section>',
+    '<ol class="commentlist discussion"><li class="comment"><p>I do not agree. Pads can do a lot.</p></li><li class="comment">Thanks!</li></ol>',
+    '<div id="comments" class="comments reader-comments"><p>How often do you check yours?</p><p>Twice a year.</p><ul><li>Me too</li></ul></div>',
 ]
 
 
@@ -53,12 +54,12 @@ def labelled_pages() -> list[tuple[str, str]]:
     """(html, main text) of every kind of markup for the content, with changing parts around it."""
     pages = []
     for k, (begin, end) in enumerate(WRAPPERS * 4):
-        parts = CONTENT[: 2 + (5 * k) % len(CONTENT)]
-        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in parts)
+        parts = CONTENT[: 2 + (5 * k) % len(CONTENT)] + CONTENT[k % len(CONTENT) :]
+        body = "".join(markup.format(*lines) for markup, lines in parts)
         before = "".join(AROUND[(k + j) % len(AROUND)] for j in range(0, 6, 2))
         after = "".join(AROUND[(k + j) % len(AROUND)] for j in range(1, 7, 2))
-        comments = COMMENTS[k % 2] if k % 3 else ""
-        inside, outside = (comments, "") if k % 2 else ("", comments)
+        comments = COMMENTS[k % 3]
+        inside, outside = (comments, "") if k // 3 % 2 else ("", comments)
         head = "<html><head><title>How a saddle should fit</title></head><body>"
-        pages.append((f"{head}{before}{begin}{body}{inside}{end}{outside}{after}</body></html>", "\n".join(text for _, text in parts)))
+        pages.append((f"{head}{before}{begin}{body}{inside}{end}{outside}{after}</body></html>", "\n".join(line for _, lines in parts for line in lines)))
     return pages

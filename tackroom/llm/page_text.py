@@ -179,7 +179,7 @@ def train(pages: Iterable[tuple[str, str]]) -> TreeModel:
                 steps[labels[page.parents[k]]][labels[k]] += 1
             total[labels[k]] += 1
             seen[labels[k]].update(set(features))
-    evidence = {f: tuple((seen[q][f] + 0.2) / (total[q] + 0.4) for q in (0, 1)) for f in {*seen[0], *seen[1]}}
+    evidence = {f: tuple((seen[q][f] + 0.02) / (total[q] + 0.04) for q in (0, 1)) for f in {*seen[0], *seen[1]}}
     return TreeModel(evidence, tuple((a / (a + b), b / (a + b)) for a, b in steps))
 
 

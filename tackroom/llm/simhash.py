@@ -126,9 +126,10 @@ def near_links(leaves: DataFrame, max_bits: int = 3) -> DataFrame:
     top_bits = BITS // blocks
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        gathered = list(batches)
+        if not gathered:
             return
+        table = pa.Table.from_batches(gathered)
         block = table.column("block").to_numpy()
         value = table.column("turned").to_numpy().view(np.uint64)
         doc = table.column("doc_id").to_numpy()
@@ -175,4 +176,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     Documents without a doc_id stay.
     """
     copies = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
