@@ -19,7 +19,8 @@ def round_half_up(c: Column, places: int, precision: int = 18) -> Column:
 
 
 def div_half_up(n: Column, d: Column, places: int, precision: int = 18) -> Column:
-    """n / d rounded half-up to `places`, exactly; NULL when d is 0 or NULL.
+    """n / d rounded half-up to `places`, exactly; NULL when d is 0 or NULL, or the
+    result does not fit.
 
     The magnitude is (2 * |n| * 10^places + |d|) div (2 * |d|) units of
     10^-places, and the sign is that of n / d. `div` is Spark's exact integral
@@ -34,4 +35,4 @@ def div_half_up(n: Column, d: Column, places: int, precision: int = 18) -> Colum
     units = F.call_function("div", an * F.lit(2 * scale) + ad, ad * F.lit(2))
     signed = F.when(negative, -units).otherwise(units)
     value = signed.cast(DecimalType(38, 0)) / F.lit(scale).cast(DecimalType(38, 0))
-    return F.when(ad != 0, value.cast(DecimalType(precision, places)))
+    return F.when(ad != 0, value.try_cast(DecimalType(precision, places)))

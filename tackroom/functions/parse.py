@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Optional sign, digits, optional fraction: the only accepted plain-number text.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # 'yyyy-MM-dd HH:mm:ss', with a space or a 'T' between date and time.
-LOCAL_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOCAL_TIMESTAMP_PATTERN = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,6 +80,6 @@ def iso_date(c: Column | str) -> Column:
 
 def utc_date_of_iso_instant(c: Column | str) -> Column:
     """UTC calendar date of ISO-8601 text with an offset, like '2025-03-02T06:14:00+00:00'."""
-    ts = F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    ts = F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
     # Whole days since the epoch of the instant, so the session time zone plays no part.
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.parse import local_timestamp, utc_date_of_iso_instant
-from tackroom.operators.joins import dimension_join
-from tackroom.operators.spread import spread_small
 from tackroom.sources.entities import LINEAGE
 
 MONEY = "decimal(18,2)"
@@ -59,7 +57,7 @@ def join_drop_audit(
     orders = clean_orders.select("order_id", F.col("channel").alias("_channel"), F.lit(True).alias("_has_order"))
     skus = products.select("sku").distinct().withColumn("_has_product", F.lit(True))
     lines = clean_items.select("order_id", "sku", "quantity", "line_gross")
-    tagged = dimension_join(lines.join(orders, "order_id", "left"), skus, "sku", "left")
+    tagged = lines.join(orders, "order_id", "left").join(skus, "sku", "left")
     reason = (
         F.when(F.col("_has_order").isNull(), "no_order")
         .when(F.col("_has_product").isNull(), "no_product")
@@ -111,7 +109,7 @@ def delivery_counts(raw: DataFrame, table_name: str) -> DataFrame:
     """
     columns = [c for c in raw.columns if c != "_row_id"]
     content = [c for c in columns if c not in LINEAGE]
-    per_row = spread_small(raw.select(*columns), content).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = raw.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     per_content = per_row.groupBy(*content).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
     return per_content.agg(
         F.lit(table_name).alias("table_name"),

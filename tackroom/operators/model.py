@@ -1,10 +1,9 @@
 """Star schema: product, channel and date dimensions, order-line and stock facts.
 
 Join strategy. The line fact joins clean lines to clean orders on order_id (both
-large, evenly spread keys: a shuffled join) and to the product dimension on sku
-through `joins.dimension_join`: the product table is broadcast only when its
-row count is under a fixed bound, and otherwise joined with the hot skus salted
-across many tasks. The five-row channel table is not joined at all: fee rate and
+large, evenly spread keys: a shuffled join) and to the product dimension on sku.
+Spark broadcasts the products if their size in bytes allows it; otherwise its adaptive
+execution splits the partition of a best-seller over several tasks. The five-row channel table is not joined at all: fee rate and
 the known-channel filter are a CASE expression on the line, so that step costs
 no shuffle.
 """
@@ -19,7 +18,6 @@ from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.functions.keys import order_line_key
 from tackroom.functions.money import round_half_up
 from tackroom.operators import staging
-from tackroom.operators.joins import dimension_join
 
 FEE_RATE_TYPE = DecimalType(6, 4)
 
@@ -99,7 +97,7 @@ def fct_orders(
         "order_id", "order_ts", "order_date", "channel", "customer_state"
     ).filter(F.col("channel").isin(list(settings.channels)))
     prod = products.select("sku", "category", "unit_cost")
-    lines = dimension_join(items.join(orders, "order_id"), prod, "sku")
+    lines = items.join(orders, "order_id").join(prod, "sku")
     rate = fee_rate(F.col("channel"), settings)
     fee = F.col("line_gross") * rate
     cost = F.col("unit_cost") * F.col("quantity")

@@ -248,7 +248,7 @@ def sku_abc_classes(products: DataFrame, fct: DataFrame) -> DataFrame:
     ranked = rank_with_running_total(
         per_sku, [F.desc("revenue"), F.asc("sku")], "revenue", "revenue_rank", "_cum", "_total"
     )
-    share = F.when(F.col("_total") > 0, (F.col("_cum") / F.col("_total")).cast("double"))
+    share = F.when(F.col("_total") > 0, F.col("_cum").cast("double") / F.col("_total").cast("double"))
     # prior share < 0.80 (or 0.95), compared exactly in decimals: prior * 100 < 80 * total.
     prior = F.col("_cum") - F.col("revenue")
     cls = (

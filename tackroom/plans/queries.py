@@ -9,15 +9,18 @@ reads whole tables and its work grows with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tackroom.operators import approx, audits, defects, forecast, reports
 from tackroom.plans import refresh
+from tackroom.plans.refresh import write_quarantine
 from tackroom.plans.warehouse import MODELS, Warehouse
 from tackroom.quality import suites
+from tackroom.quality.expectations import evaluate
 from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.exports import read_exports
-from tackroom.sources.lake import scratch_path, table_path
+from tackroom.sources.lake import materialize, new_path, table_path
 from tackroom.streaming import clean_stream
 from tackroom.streaming import marts as stream_marts
 
@@ -180,7 +183,8 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    return _union([wh.cleaned[e].reason_counts() for e in ENTITIES])
+    root = new_path(spark, "quarantine")
+    return _union([write_quarantine(wh.cleaned[e], table_path(root, e)) for e in ENTITIES])
 
 
 # Approximate aggregates
@@ -197,33 +201,37 @@ def frequent_skus_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Quality
-def _suites(wh: Warehouse, categories: DataFrame) -> list:
-    m = wh.materialized(("dim_product", "fct_orders", "fct_inventory_snapshot"))
-    return [
-        suites.catalog_suite(m["dim_product"], categories, wh.settings),
-        suites.sales_suite(m["fct_orders"], m["dim_product"], wh.settings),
-        suites.inventory_suite(m["fct_inventory_snapshot"], m["dim_product"], wh.settings),
-    ]
+def _publishing_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    models = wh.materialized(("dim_product", "fct_orders", "fct_inventory_snapshot"))
+    return evaluate({**models, "category_list": category_list(spark, tables_dir)}, suites.publishing_checks(wh.settings))
+
+
+SUITE_COLUMNS = ("expectation", "success", "violations", "severity")
 
 
 def catalog_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    return suites.catalog_suite(wh.dim_product, category_list(spark, tables_dir), wh.settings).run()
+    tables = {"dim_product": wh.dim_product, "category_list": category_list(spark, tables_dir)}
+    return evaluate(tables, suites.catalog_checks(wh.settings)).select(*SUITE_COLUMNS)
 
 
 def sales_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    return suites.sales_suite(wh.fct_orders, wh.dim_product, wh.settings).run()
+    checked = wh.fct_orders.select("order_line_key", "quantity", "unit_price", "channel", "sku")
+    # Stored, because several checks read the fact.
+    tables = {"fct_orders": materialize(checked, "checked_lines"), "dim_product": wh.dim_product}
+    return evaluate(tables, suites.sales_checks(wh.settings)).select(*SUITE_COLUMNS)
 
 
 def inventory_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    return suites.inventory_suite(wh.fct_inventory_snapshot, wh.dim_product, wh.settings).run()
+    tables = {"fct_inventory_snapshot": wh.fct_inventory_snapshot, "dim_product": wh.dim_product}
+    return evaluate(tables, suites.inventory_checks(wh.settings)).select(*SUITE_COLUMNS)
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
-    return suites.quality_gate(suites.suite_results(_suites(wh, category_list(spark, tables_dir))))
+    return suites.quality_gate(_publishing_results(spark, tables_dir))
 
 
 def model_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +243,7 @@ def warehouse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = warehouse(spark, tables_dir).materialized(
         ("dim_product", "fct_orders", "mart_sku_velocity", "mart_channel_performance")
     )
-    return suites.warehouse_audit(m["dim_product"], m["fct_orders"], m["mart_sku_velocity"], m["mart_channel_performance"])
+    return suites.warehouse_audit(m)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -252,13 +260,13 @@ EXPORT_SOURCE = "export"
 
 def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = read_exports(spark, tables_dir, fmt="parquet")
-    raw_root = scratch_path(spark, "raw")
+    raw_root = new_path(spark, "raw")
     return landing.land_raw(spark, exports, raw_root, EXPORT_SOURCE, refresh.iso_utc(refresh.current_run_time()))
 
 
 def clean_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    root = scratch_path(spark, "lake")
+    root = new_path(spark, "lake")
     return refresh.clean_conform(spark, wh.raw, table_path(root, "clean"), table_path(root, "quarantine"))
 
 
@@ -266,7 +274,7 @@ def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     tables = {e: wh.clean(e) for e in ENTITIES}
     tables.update({name: wh.model(name) for name in MODELS})
-    return publish.publish_tables(spark, tables, scratch_path(spark, "published"))
+    return publish.publish_tables(spark, tables, new_path(spark, "published"))
 
 
 def refresh_lakehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,23 +283,25 @@ def refresh_lakehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         exports,
         category_list(spark, tables_dir),
-        scratch_path(spark, "lakehouse"),
+        new_path(spark, "lakehouse"),
         EXPORT_SOURCE,
         refresh.current_run_time(),
     )
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
-    results = suites.suite_results(_suites(wh, category_list(spark, tables_dir)))
+    results = _publishing_results(spark, tables_dir)
     report = suites.quality_report(results, refresh.iso_utc(refresh.current_run_time()))
-    path = suites.write_quality_report(report, scratch_path(spark, "quality_report"))
+    path = suites.write_quality_report(report, new_path(spark, "quality_report"))
     return suites.read_quality_report(spark, path)
 
 
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    return defects.inject_item_defects(wh.clean_order_items)
+    orders = defects.inject_order_defects(wh.clean_orders).withColumn("entity", F.lit("orders"))
+    items = defects.inject_item_defects(wh.clean_order_items).withColumn("entity", F.lit("order_items"))
+    both = orders.unionByName(items, allowMissingColumns=True)
+    return both.select("entity", *[c for c in both.columns if c != "entity"])
 
 
 def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +311,7 @@ def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams over the export files in tables_dir
 def _stream(spark: SparkSession, tables_dir: str, entities: list[str]) -> stream_marts.StreamLayout:
-    layout = stream_marts.StreamLayout(scratch_path(spark, "stream"))
+    layout = stream_marts.StreamLayout(new_path(spark, "stream"))
     patterns = {e: table_path(tables_dir, f"{RAW_TABLE[e]}*.parquet") for e in entities}
     stream_marts.run_available(spark, layout, patterns)
     return layout

@@ -1,29 +1,32 @@
 """The daily full refresh and the clean-layer job.
 
 refresh_lakehouse: land the exports, clean them (with quarantine), build the star
-schema and marts into a run location, run the quality gate on what was written,
+schema and marts into a new run location, run the quality gate on what was written,
 store the quality report, and publish the models only if the gate passed.
 
 Each stage reads the previous stage back from storage, so lineage is cut at every
-layer and a lost executor only reruns its own stage. The run location is derived
-from the run time, so a rerun after a stop overwrites the same location and
-publishes the same tables; a failed gate leaves the published versions untouched.
+layer and a lost executor only reruns its own stage. Every attempt writes to a folder
+of its own, also when it repeats a run time, so what is published is never written
+over; a failed gate leaves the published versions untouched.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
-from tackroom.operators.clean import clean
+from tackroom.operators.clean import REJECT_REASON, Cleaned, clean
 from tackroom.plans.warehouse import MODELS, Warehouse
 from tackroom.quality import suites
+from tackroom.quality.expectations import evaluate
 from tackroom.sources.entities import ENTITIES
 from tackroom.sources.landing import land_raw
-from tackroom.sources.lake import read_layer, table_path
+from tackroom.sources.lake import materialize, read_layer, table_path
 from tackroom.sources.publish import publish_locations, write_run
 
 
@@ -63,6 +66,15 @@ def clean_conform(
     return spark.createDataFrame(report, "entity string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
+def write_quarantine(result: Cleaned, path: str) -> DataFrame:
+    """Write an entity's rejected raw rows with their reasons; return the written rows
+    counted by reason: entity, reject_reason, rejected_rows."""
+    result.rejects.write.mode("overwrite").parquet(path)
+    written = result.tagged.sparkSession.read.parquet(path)
+    counts = written.groupBy(REJECT_REASON).agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return counts.select(F.lit(result.entity).alias("entity"), REJECT_REASON, "rejected_rows")
+
+
 def refresh_lakehouse(
     spark: SparkSession,
     exports: Mapping[str, DataFrame],
@@ -87,16 +99,12 @@ def refresh_lakehouse(
     cleaned = {e: read_layer(spark, clean_root, e) for e in ENTITIES}
     built = Warehouse.from_clean_tables(spark, cleaned, settings)
 
-    run_root = table_path(table_path(lake_root, "runs"), run_id(run_time))
+    run_root = table_path(table_path(lake_root, "runs"), f"{run_id(run_time)}-{uuid.uuid4().hex[:8]}")
     locations = write_run({name: built.model(name) for name in MODELS}, run_root)
     written = {name: spark.read.parquet(path) for name, path in locations.items()}
 
-    checks = [
-        suites.catalog_suite(written["dim_product"], categories, settings),
-        suites.sales_suite(written["fct_orders"], written["dim_product"], settings),
-        suites.inventory_suite(written["fct_inventory_snapshot"], written["dim_product"], settings),
-    ]
-    results = suites.suite_results(checks)
+    # One row per check, stored because the report and the verdict both read them.
+    results = materialize(evaluate({**written, "category_list": categories}, suites.publishing_checks(settings)), "checks")
     suites.write_quality_report(suites.quality_report(results, stamp), table_path(run_root, "quality_report"))
     passed = bool(suites.quality_gate(results).first()["passed"])
 

@@ -1,190 +1,143 @@
-"""Expectations and suites.
+"""Data-quality checks, declared as data and evaluated together.
 
-An expectation yields a violation count; zero passes. A Suite evaluates all of
-its expectations without stopping early and returns one DataFrame row each:
-expectation, success, violations, severity, in the order they were added.
-
-Row-level checks (not NULL, positive, in a list, in a range, row count) on the
-same table are fused into a single aggregate, so each table is scanned once for
-all of them. Key checks (unique, foreign key, membership in a table) count per
-key value first and join only distinct values.
+A `Check` names a table, a rule and what the rule needs. `evaluate` counts the
+violations of any number of checks; zero passes. Rules that look at single rows are
+counted in one aggregate per table, so a table is scanned once for all of them. Rules
+about keys count per key value first and join only distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tackroom.operators.audits import orphan_count
 
 ERROR = "error"
 WARN = "warn"
+CHECK_ORDER = "check_order"
 
 
 @dataclass(frozen=True)
-class Expectation:
-    """One check. Exactly one of `row_violation` (a per-row Column, counted), `row_count_min`
-    or `violations` (a function returning a one-row DataFrame with `violations`) is set."""
-
-    name: str
-    table: DataFrame | None
-    severity: str = ERROR
+class Check:
+    """One check of `table`.
+
+    rule         column(s)   bound                        a violation is
+    not_null     one         -                            a row with NULL
+    positive     one         -                            a row that is zero, negative or NULL
+    range        one         (low, high), inclusive       a row outside; NULL passes
+    in_set       one         values or (table, column)    a row with another value; NULL passes
+    parent       one         (table, column)              a row whose value has no parent; so is NULL
+    unique       any number  -                            a key held by several rows; NULL is a key
+    min_rows     -           number of rows               a table with fewer
+    none_where   -           SQL condition                a row for which it holds
+    sql          -           query returning `violations` what the query counts
+
+    With `skip_nulls`, NULL keys are exempt from parent and unique. Range checks warn
+    unless told otherwise; all others are errors.
+    """
+
+    table: str
+    rule: str
+    columns: str | tuple[str, ...] = ()
+    bound: object = None
+    severity: str | None = None
+    name: str | None = None
     detail: str = ""
-    row_violation: Column | None = None
-    row_count_min: int | None = None
-    violations: Callable[[], DataFrame] | None = None
-
-
-def unique_violations(df: DataFrame, columns: Sequence[str], ignore_nulls: bool = False) -> DataFrame:
-    """Key values held by more than one row. A repeated NULL key is one such value unless
-    ignore_nulls, in which case keys with a NULL part are skipped."""
+    skip_nulls: bool = False
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return (self.columns,) if isinstance(self.columns, str) else tuple(self.columns)
+
+    @property
+    def level(self) -> str:
+        return self.severity or (WARN if self.rule == "range" else ERROR)
+
+    @property
+    def label(self) -> str:
+        if self.name:
+            return self.name
+        what = f"{self.table}.{self.keys[0]}" if self.keys else self.table
+        return {
+            "not_null": lambda: f"{what} not null",
+            "positive": lambda: f"{what} > 0",
+            "range": lambda: f"{what} in [{self.bound[0]}, {self.bound[1]}]",
+            "in_set": lambda: f"{what} in set",
+            "parent": lambda: f"{what} -> {'.'.join(self.bound)}",
+            "unique": lambda: f"{self.table} unique on ({', '.join(self.keys)})",
+            "min_rows": lambda: f"{self.table} row count >= {self.bound}",
+        }.get(self.rule, lambda: f"{self.table}: {self.bound}")()
+
+
+def _is_lookup(check: Check) -> bool:
+    return check.rule == "parent" or (check.rule == "in_set" and isinstance(check.bound, tuple))
+
+
+def _row_count(check: Check) -> Column | None:
+    """The aggregate that counts a row-level check's violations; None for other rules."""
+    value = F.col(check.keys[0]) if check.keys else None
+    if check.rule == "min_rows":
+        return F.when(F.count(F.lit(1)) < check.bound, 1).otherwise(0)
+    if check.rule == "not_null":
+        wrong = value.isNull()
+    elif check.rule == "positive":
+        wrong = value.isNull() | (value <= 0)
+    elif check.rule == "range":
+        wrong = (value < F.lit(check.bound[0])) | (value > F.lit(check.bound[1]))
+    elif check.rule == "in_set" and not _is_lookup(check):
+        wrong = ~value.isin(list(check.bound))
+    elif check.rule == "none_where":
+        wrong = F.expr(check.bound)
+    else:
+        return None
+    return F.count_if(wrong)
+
+
+def repeated_keys(df: DataFrame, columns: Iterable[str], skip_nulls: bool = False) -> DataFrame:
+    """One row, `violations`: how many keys more than one row holds."""
     keys = df.select(*columns)
-    if ignore_nulls:
-        keys = keys.dropna(subset=list(columns))
-    return (
-        keys.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("violations"))
-    )
-
-
-@dataclass
-class Suite:
-    """A chainable list of expectations over named tables."""
-
-    name: str
-    expectations: list[Expectation] = field(default_factory=list)
-
-    def add(self, expectation: Expectation) -> "Suite":
-        self.expectations.append(expectation)
-        return self
-
-    def add_row_check(self, df: DataFrame, name: str, violation: Column, severity: str = ERROR) -> "Suite":
-        """Rows for which `violation` is true."""
-        return self.add(Expectation(name, df, severity, row_violation=F.coalesce(violation, F.lit(False))))
-
-    def not_null(self, df: DataFrame, table: str, column: str, severity: str = ERROR, name: str | None = None) -> "Suite":
-        return self.add(Expectation(name or f"{table}.{column} not null", df, severity, row_violation=F.col(column).isNull()))
-
-    def positive(self, df: DataFrame, table: str, column: str, severity: str = ERROR, name: str | None = None) -> "Suite":
-        bad = ~F.coalesce(F.col(column) > 0, F.lit(False))
-        return self.add(Expectation(name or f"{table}.{column} > 0", df, severity, row_violation=bad))
-
-    def at_most(self, df: DataFrame, table: str, column: str, limit, severity: str = ERROR, name: str | None = None) -> "Suite":
-        """Rows whose value exceeds `limit` (NULL passes)."""
-        bad = F.coalesce(F.col(column) > F.lit(limit), F.lit(False))
-        return self.add(Expectation(name or f"{table}.{column} <= {limit}", df, severity, row_violation=bad))
-
-    def in_set(
-        self,
-        df: DataFrame,
-        table: str,
-        column: str,
-        allowed: Sequence[str] | DataFrame,
-        severity: str = ERROR,
-        allowed_column: str | None = None,
-        name: str | None = None,
-    ) -> "Suite":
-        """Non-NULL values outside `allowed`, a list or a one-column table of accepted values."""
-        name = name or f"{table}.{column} in set"
-        if isinstance(allowed, DataFrame):
-            parent_col = allowed_column or allowed.columns[0]
-
-            def outside() -> DataFrame:
-                return orphan_count(df, column, allowed, parent_col, ignore_nulls=True)
-
-            return self.add(Expectation(name, df, severity, violations=outside))
-        bad = F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))
-        return self.add(Expectation(name, df, severity, row_violation=bad))
-
-    def in_range(self, df: DataFrame, table: str, column: str, lo, hi, severity: str = ERROR, name: str | None = None) -> "Suite":
-        """Non-NULL values outside the inclusive range [lo, hi]."""
-        bad = F.coalesce(~F.col(column).between(F.lit(lo), F.lit(hi)), F.lit(False))
-        return self.add(Expectation(name or f"{table}.{column} in [{lo}, {hi}]", df, severity, row_violation=bad))
-
-    def row_count_at_least(self, df: DataFrame, table: str, minimum: int, severity: str = ERROR, name: str | None = None) -> "Suite":
-        """0 when the table has at least `minimum` rows, else 1 (never the shortfall)."""
-        return self.add(Expectation(name or f"{table} row count >= {minimum}", df, severity, row_count_min=minimum))
-
-    def unique(
-        self, df: DataFrame, table: str, columns: Sequence[str], severity: str = ERROR,
-        ignore_nulls: bool = False, name: str | None = None,
-    ) -> "Suite":
-        label = name or f"{table} unique on ({', '.join(columns)})"
-
-        def repeated() -> DataFrame:
-            return unique_violations(df, columns, ignore_nulls)
-
-        return self.add(Expectation(label, df, severity, violations=repeated))
-
-    def foreign_key(
-        self, child: DataFrame, child_table: str, child_col: str, parent: DataFrame, parent_table: str,
-        parent_col: str, severity: str = ERROR, ignore_nulls: bool = False, name: str | None = None,
-    ) -> "Suite":
-        """Child rows with no equal parent value; a NULL child violates unless ignore_nulls."""
-        label = name or f"{child_table}.{child_col} -> {parent_table}.{parent_col}"
-
-        def orphans() -> DataFrame:
-            return orphan_count(child, child_col, parent, parent_col, ignore_nulls)
-
-        return self.add(Expectation(label, child, severity, violations=orphans))
-
-    def custom(self, name: str, violations: Callable[[], DataFrame] | str, spark: SparkSession | None = None,
-               severity: str = ERROR, detail: str = "") -> "Suite":
-        """Any check returning one row with a `violations` count, as a function or SQL text."""
-        if isinstance(violations, str):
-            if spark is None:
-                raise ValueError("a SQL check needs a SparkSession")
-            sql = violations
-
-            def fn() -> DataFrame:
-                return spark.sql(sql).select(F.col("violations").cast("bigint"))
+    counts = (keys.dropna() if skip_nulls else keys).groupBy(*keys.columns).count()
+    return counts.agg(F.count_if(F.col("count") > 1).alias("violations"))
+
+
+def _key_count(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row, `violations`, for a check that compares rows with each other or with a table."""
+    if _is_lookup(check):
+        parent, column = check.bound
+        exempt = check.skip_nulls or check.rule == "in_set"
+        return orphan_count(tables[check.table], check.keys[0], tables[parent], column, exempt)
+    if check.rule == "unique":
+        return repeated_keys(tables[check.table], check.keys, check.skip_nulls)
+    if check.rule == "sql":
+        return next(iter(tables.values())).sparkSession.sql(check.bound)
+    raise ValueError(f"unknown rule {check.rule!r}")
+
+
+def evaluate(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+    """One row per check, in order: expectation, success, violations, severity, detail and
+    check_order. No check stops another."""
+    together: dict[str, list[Column]] = {}
+    results = []
+    for place, check in enumerate(checks):
+        count = _row_count(check)
+        described = lambda n: F.struct(
+            F.lit(place).alias(CHECK_ORDER), F.lit(check.label).alias("expectation"), n.cast("bigint").alias("violations"),
+            F.lit(check.level).alias("severity"), F.lit(check.detail).alias("detail"),
+        )
+        if count is None:
+            results.append(_key_count(check, tables).select(F.inline(F.array(described(F.col("violations"))))))
         else:
-            fn = violations
-        return self.add(Expectation(name, None, severity, detail, violations=fn))
-
-    def run(self) -> DataFrame:
-        """One row per expectation, in order: expectation, success, violations, severity."""
-        return self.run_numbered().drop("_ordinal")
-
-    def run_numbered(self) -> DataFrame:
-        if not self.expectations:
-            raise ValueError(f"suite {self.name!r} has no expectations")
-        pieces: list[DataFrame] = []
-        fused: dict[int, list[tuple[int, Expectation]]] = {}
-        tables: dict[int, DataFrame] = {}
-        for i, e in enumerate(self.expectations):
-            if e.violations is not None:
-                one = e.violations().select(
-                    F.lit(i).alias("_ordinal"), F.lit(e.name).alias("expectation"),
-                    F.col("violations").cast("bigint").alias("violations"), F.lit(e.severity).alias("severity"),
-                )
-                pieces.append(one)
-            else:
-                fused.setdefault(id(e.table), []).append((i, e))
-                tables[id(e.table)] = e.table
-        for key, checks in fused.items():
-            counts = []
-            for i, e in checks:
-                if e.row_count_min is not None:
-                    v = F.when(F.count(F.lit(1)) >= e.row_count_min, F.lit(0)).otherwise(F.lit(1))
-                else:
-                    v = F.count_if(e.row_violation)
-                counts.append(v.cast("bigint").alias(f"_c{i}"))
-            rows = F.array(*[
-                F.struct(
-                    F.lit(i).alias("_ordinal"), F.lit(e.name).alias("expectation"),
-                    F.col(f"_c{i}").alias("violations"), F.lit(e.severity).alias("severity"),
-                )
-                for i, e in checks
-            ])
-            pieces.append(tables[key].agg(*counts).select(F.inline(rows)))
-        out = pieces[0]
-        for p in pieces[1:]:
-            out = out.unionByName(p)
-        return out.select(
-            "_ordinal", "expectation", (F.col("violations") == 0).alias("success"), "violations", "severity"
-        ).orderBy("_ordinal")
+            together.setdefault(check.table, []).append(described(count))
+    for table, counts in together.items():
+        results.append(tables[table].agg(F.array(*counts).alias("checks")).select(F.inline("checks")))
+    if not results:
+        raise ValueError("there are no checks to evaluate")
+    passed = (F.col("violations") == 0).alias("success")
+    return reduce(DataFrame.unionByName, results).orderBy(CHECK_ORDER).select(
+        "expectation", passed, "violations", "severity", "detail", CHECK_ORDER
+    )

@@ -1,4 +1,4 @@
-"""The seller's expectation suites, the publish gate, the stored report and the
+"""The seller's quality checks, the publish gate, the stored report and the
 declared column tests of every model."""
 
 from __future__ import annotations
@@ -7,59 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, RISK_CLASSES, Settings
-from tackroom.quality.expectations import ERROR, WARN, Suite
+from tackroom.quality.expectations import CHECK_ORDER, ERROR, Check, evaluate
 
 
-def catalog_suite(products: DataFrame, categories: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Suite:
-    """Seven checks on the product dimension; the margin band only warns."""
-    lo, hi = settings.margin_range
+def catalog_checks(settings: Settings = DEFAULT_SETTINGS) -> tuple[Check, ...]:
+    """The product dimension, against `category_list`; an unusual margin only warns."""
+    products = "dim_product"
     return (
-        Suite("catalog")
-        .row_count_at_least(products, "dim_product", settings.min_products)
-        .not_null(products, "dim_product", "sku")
-        .unique(products, "dim_product", ["sku"])
-        .positive(products, "dim_product", "msrp")
-        .positive(products, "dim_product", "unit_cost")
-        .in_set(products, "dim_product", "category", categories.select("category"))
-        .in_range(products, "dim_product", "gross_margin", lo, hi, severity=WARN)
+        Check(products, "min_rows", bound=settings.min_products),
+        Check(products, "not_null", "sku"),
+        Check(products, "unique", "sku"),
+        Check(products, "positive", "msrp"),
+        Check(products, "positive", "unit_cost"),
+        Check(products, "in_set", "category", ("category_list", "category")),
+        Check(products, "range", "gross_margin", settings.margin_range),
     )
 
 
-def sales_suite(fct: DataFrame, products: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Suite:
-    """Seven checks on the order-line fact."""
+def sales_checks(settings: Settings = DEFAULT_SETTINGS) -> tuple[Check, ...]:
+    """The order-line fact, against the product dimension."""
+    lines = "fct_orders"
     return (
-        Suite("sales")
-        .row_count_at_least(fct, "fct_orders", settings.min_order_lines)
-        .not_null(fct, "fct_orders", "order_line_key")
-        .unique(fct, "fct_orders", ["order_line_key"])
-        .positive(fct, "fct_orders", "quantity")
-        .positive(fct, "fct_orders", "unit_price")
-        .in_set(fct, "fct_orders", "channel", list(settings.channels))
-        .foreign_key(fct, "fct_orders", "sku", products, "dim_product", "sku")
+        Check(lines, "min_rows", bound=settings.min_order_lines),
+        Check(lines, "not_null", "order_line_key"),
+        Check(lines, "unique", "order_line_key"),
+        Check(lines, "positive", "quantity"),
+        Check(lines, "positive", "unit_price"),
+        Check(lines, "in_set", "channel", list(settings.channels)),
+        Check(lines, "parent", "sku", ("dim_product", "sku")),
     )
 
 
-def inventory_suite(fct_inventory: DataFrame, products: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Suite:
-    """Three checks on the daily stock fact."""
+def inventory_checks(settings: Settings = DEFAULT_SETTINGS) -> tuple[Check, ...]:
+    """The daily stock fact, against the product dimension."""
+    stock = "fct_inventory_snapshot"
     return (
-        Suite("inventory")
-        .not_null(fct_inventory, "fct_inventory_snapshot", "snapshot_date")
-        .in_range(fct_inventory, "fct_inventory_snapshot", "on_hand_units", 0, settings.max_on_hand)
-        .foreign_key(fct_inventory, "fct_inventory_snapshot", "sku", products, "dim_product", "sku")
+        Check(stock, "not_null", "snapshot_date"),
+        Check(stock, "range", "on_hand_units", (0, settings.max_on_hand), severity=ERROR),
+        Check(stock, "parent", "sku", ("dim_product", "sku")),
     )
 
 
-CHECK_ORDER = "check_order"
-
-
-def suite_results(suites: list[Suite]) -> DataFrame:
-    """All results of several suites, in suite order: expectation, success, violations,
-    severity, and check_order (the position of the check across the suites)."""
-    out = None
-    for n, suite in enumerate(suites):
-        part = suite.run_numbered().withColumn(CHECK_ORDER, F.col("_ordinal") + F.lit(1000 * n)).drop("_ordinal")
-        out = part if out is None else out.unionByName(part)
-    return out.orderBy(CHECK_ORDER).select("expectation", "success", "violations", "severity", CHECK_ORDER)
+def publishing_checks(settings: Settings = DEFAULT_SETTINGS) -> tuple[Check, ...]:
+    """All checks that decide whether a refresh is published."""
+    return catalog_checks(settings) + sales_checks(settings) + inventory_checks(settings)
 
 
 def quality_gate(results: DataFrame) -> DataFrame:
@@ -153,42 +144,28 @@ def model_contracts(models: dict[str, DataFrame], categories: DataFrame) -> Data
     SQL constraint meaning: NULL is exempt from unique, accepted values and
     relationships; not_null counts NULL rows.
     """
-    suite = Suite("model column tests")
-    for model, column, test, arg in MODEL_TESTS:
-        df = models[model]
-        label = f"{model}.{column} {test}"
-        if test == "not_null":
-            suite.not_null(df, model, column, name=label)
-        elif test == "unique":
-            suite.unique(df, model, [column], ignore_nulls=True, name=label)
-        elif test == "accepted":
-            allowed = categories.select("category") if arg == "categories" else list(arg)
-            suite.in_set(df, model, column, allowed, name=label)
-        else:
-            parent, parent_col = arg
-            suite.foreign_key(df, model, column, models[parent], parent, parent_col, ignore_nulls=True, name=label)
+    rules = {"relationships": "parent", "accepted": "in_set"}
+    bounds = {"categories": ("category_list", "category"), RISK_CLASSES: list(RISK_CLASSES)}
+    checks = [Check(m, rules.get(t, t), c, bounds.get(arg, arg), skip_nulls=True) for m, c, t, arg in MODEL_TESTS]
     spark = categories.sparkSession
     labels = spark.createDataFrame(
         [(i, m, c, t) for i, (m, c, t, _) in enumerate(MODEL_TESTS)],
-        "_ordinal int, model string, column_name string, test string",
+        f"{CHECK_ORDER} int, model string, column_name string, test string",
     )
-    results = suite.run_numbered().select("_ordinal", "violations")
+    results = evaluate({**models, "category_list": categories}, checks)
     return (
-        results.join(F.broadcast(labels), "_ordinal")
-        .orderBy("_ordinal")
-        .select("model", "column_name", "test", "violations", (F.col("violations") == 0).alias("passed"))
+        results.join(F.broadcast(labels), CHECK_ORDER)
+        .orderBy(CHECK_ORDER)
+        .select("model", "column_name", "test", "violations", F.col("success").alias("passed"))
     )
 
 
-def warehouse_audit(products: DataFrame, fct: DataFrame, velocity: DataFrame, channels: DataFrame) -> DataFrame:
+def warehouse_audit(models: dict[str, DataFrame]) -> DataFrame:
     """Integration checks on published tables: check_name, violations, success."""
-    suite = (
-        Suite("warehouse audit")
-        .row_count_at_least(products, "dim_product", 1, name="dim_product populated")
-        .row_count_at_least(fct, "fct_orders", 1, name="fct_orders populated")
-        .row_count_at_least(velocity, "mart_sku_velocity", 1, name="mart_sku_velocity populated")
-        .row_count_at_least(channels, "mart_channel_performance", 1, name="mart_channel_performance populated")
-        .foreign_key(fct, "fct_orders", "sku", products, "dim_product", "sku", name="fct_orders orphan lines")
-        .add_row_check(fct, "fct_orders quantity <= 0", ~F.coalesce(F.col("quantity") > 0, F.lit(True)))
-    )
-    return suite.run().select(F.col("expectation").alias("check_name"), "violations", "success")
+    filled = ("dim_product", "fct_orders", "mart_sku_velocity", "mart_channel_performance")
+    checks = [Check(name, "min_rows", bound=1, name=f"{name} populated") for name in filled]
+    checks += [
+        Check("fct_orders", "parent", "sku", ("dim_product", "sku"), name="fct_orders orphan lines"),
+        Check("fct_orders", "none_where", bound="quantity <= 0", name="fct_orders quantity <= 0"),
+    ]
+    return evaluate(models, checks).select(F.col("expectation").alias("check_name"), "violations", "success")

@@ -33,8 +33,9 @@ def read_export(
 ) -> DataFrame:
     """One entity export as nullable text in canonical column order.
 
-    CSV is read with its header and no type inference, so '007' stays '007'; an
-    empty field is NULL, as is any of `null_values`. A missing file gives an empty
+    CSV is read with its header and no type inference, so '007' stays '007', and quoted
+    fields may hold line breaks. Typed Parquet columns are shown as a spreadsheet would
+    (see `export_text`). An empty field is NULL, as is any of `null_values`. A missing file gives an empty
     table with the canonical columns.
     """
     if fmt not in FORMATS:
@@ -42,7 +43,7 @@ def read_export(
     columns = ENTITY_COLUMNS[entity]
     reader = spark.read
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
+        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", True)
         reader = reader.option("mode", "FAILFAST")
     try:
         df = reader.format(fmt).load(path)
@@ -50,13 +51,12 @@ def read_export(
         if _is_missing(err):
             return spark.createDataFrame([], raw_schema(entity, lineage=False))
         raise
-    present = {c.lower(): c for c in df.columns}
+    present = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for c in columns:
         src = present.get(c.lower())
-        value = F.col(f"`{src}`").cast("string") if src else F.lit(None).cast("string")
-        if fmt == "csv":
-            value = F.when(value != "", value)
+        value = export_text(F.col(f"`{src.name}`"), src.dataType) if src else F.lit(None).cast("string")
+        value = F.when(value != "", value)
         if null_values:
             value = F.when(~value.isin(list(null_values)), value)
         cols.append(value.alias(c))

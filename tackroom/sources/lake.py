@@ -37,13 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new, unique location under the checkpoint directory, for results that stay."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique location under the checkpoint directory for one run's output.
+    """A new, unique location under the checkpoint directory for intermediate data.
 
     The process removes what it wrote there when it ends; `discard` does so earlier.
     """
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = new_path(spark, name)
     if not _MADE:
         atexit.register(_remove_all, spark)
     _MADE.add(path)

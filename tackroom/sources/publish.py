@@ -1,7 +1,7 @@
 """Publishing tables by name.
 
-Each table is written to a fresh, run-specific location first; only then does its
-catalog entry switch to that location, a metadata-only change. A reader therefore
+Each table is written to a fresh, run-specific location first; only then is its name
+defined anew, as a view of that location with that location's columns. A reader therefore
 sees either the previous complete version or the new complete version, never a
 half-written table. Earlier run locations are left in place for readers that
 still hold them.
@@ -21,13 +21,9 @@ def _qualified(name: str, database: str | None) -> str:
 
 
 def point_table(spark: SparkSession, name: str, location: str, database: str | None = None) -> None:
-    """Make `name` read the Parquet data at `location`, creating the table if needed."""
-    qualified = _qualified(name, database)
-    if spark.catalog.tableExists(f"{database}.{name}" if database else name):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    """Make `name` read the Parquet data at `location`, with the columns found there."""
+    qualified = _qualified(name, database or spark.catalog.currentDatabase())
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{location}`")
 
 
 def write_run(tables: Mapping[str, DataFrame], run_root: str) -> dict[str, str]:

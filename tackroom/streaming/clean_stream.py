@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tackroom.operators.clean import REJECT_REASON, RULES, pick_winners, tag
+from tackroom.operators.clean import REJECT_REASON, RULES, clean, pick_winners, tag
 from tackroom.sources.entities import raw_schema
 from tackroom.sources.lake import table_path
 
@@ -103,9 +103,7 @@ def read_clean_table(spark: SparkSession, entity: str, table_root: str, base_roo
     rule = RULES[entity]
     candidates = _candidates(spark, table_root, base_root)
     if candidates is None:
-        return spark.createDataFrame([], tag(spark.createDataFrame([], raw_schema(entity)), rule).schema).select(
-            *rule.output_columns()
-        )
+        return clean(spark.createDataFrame([], raw_schema(entity)), entity).rows
     return pick_winners(candidates, rule, keep_raw=True).select(*rule.output_columns())
 
 

@@ -37,17 +37,16 @@ def test_plan_shape(spark, data_dir, name):
 
 
 def test_fused_checks_scan_once(spark, data_dir):
-    from tackroom.quality.expectations import Suite
+    from tackroom.quality.expectations import Check, evaluate
 
     fct = queries.warehouse(spark, f"{data_dir}/sf0.001").fct_orders
-    suite = (
-        Suite("row checks")
-        .not_null(fct, "fct_orders", "order_line_key")
-        .positive(fct, "fct_orders", "quantity")
-        .positive(fct, "fct_orders", "unit_price")
-        .in_set(fct, "fct_orders", "channel", ["amazon", "etsy"])
-        .row_count_at_least(fct, "fct_orders", 10)
-    )
-    final = _executed(suite.run()).split("== Initial Plan ==")[0]
+    checks = [
+        Check("fct_orders", "not_null", "order_line_key"),
+        Check("fct_orders", "positive", "quantity"),
+        Check("fct_orders", "positive", "unit_price"),
+        Check("fct_orders", "in_set", "channel", ["amazon", "etsy"]),
+        Check("fct_orders", "min_rows", bound=10),
+    ]
+    final = _executed(evaluate({"fct_orders": fct}, checks)).split("== Initial Plan ==")[0]
     # The fact reads three raw tables; five separate checks would read them five times.
     assert final.count("FileScan parquet") <= 3

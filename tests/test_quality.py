@@ -1,77 +1,66 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tackroom.plans.warehouse import Warehouse
 from tackroom.quality import suites
-from tackroom.quality.expectations import Suite
+from tackroom.quality.expectations import Check, evaluate
 from tests.helpers import worked_case
 
 
-def small_table(spark):
-    return spark.createDataFrame(
-        [(1, 10.0, "a"), (2, -1.0, "a"), (2, 5.0, "b"), (3, None, "x")], "id int, val double, cat string"
-    )
-
-
-def test_each_builder_counts_violations(spark):
-    t = small_table(spark)
-    parent = spark.createDataFrame([(1,), (3,)], "id int")
-    results = (
-        Suite("t")
-        .positive(t, "t", "val")
-        .unique(t, "t", ["id"])
-        .in_set(t, "t", "cat", ["a", "b"])
-        .not_null(t, "t", "id")
-        .in_range(t, "t", "val", 0, 10, severity="warn")
-        .foreign_key(t, "t", "id", parent, "p", "id")
-        .row_count_at_least(t, "t", 4)
-        .row_count_at_least(t, "t", 100)
-        .run()
-        .collect()
-    )
-    assert [(r.expectation, r.violations, r.success, r.severity) for r in results] == [
-        ("t.val > 0", 2, False, "error"),
-        ("t unique on (id)", 1, False, "error"),
-        ("t.cat in set", 1, False, "error"),
-        ("t.id not null", 0, True, "error"),
-        ("t.val in [0, 10]", 1, False, "warn"),
-        ("t.id -> p.id", 2, False, "error"),
-        ("t row count >= 4", 0, True, "error"),
-        ("t row count >= 100", 1, False, "error"),
+@pytest.fixture()
+def stable(spark):
+    """Boxes of a made-up stable, with something wrong in every column."""
+    boxes = [
+        ("north-1", 14.5, "mare", "Ada"), ("north-2", 12.0, "gelding", "Ada"), ("north-2", 0.0, "mare", None),
+        (None, -3.5, "zebra", "Cleo"), (None, None, None, "Bo"), ("south-1", 40.0, "stallion", "Bo"),
     ]
+    tables = {
+        "boxes": spark.createDataFrame(boxes, "box string, square_metres double, horse string, groom string"),
+        "staff": spark.createDataFrame([("Ada",), ("Bo",), ("Bo",)], "name string"),
+        "kinds": spark.createDataFrame([("mare",), ("gelding",)], "kind string"),
+    }
+    tables["boxes"].createOrReplaceTempView("checked_boxes")
+    yield tables
+    spark.catalog.dropTempView("checked_boxes")
 
 
-def test_null_rules_for_keys(spark):
-    t = spark.createDataFrame([(None,), (None,), ("k",)], "k string")
-    parent = spark.createDataFrame([("k",)], "k string")
-    got = (
-        Suite("n")
-        .unique(t, "t", ["k"])
-        .unique(t, "t", ["k"], ignore_nulls=True, name="unique ignoring nulls")
-        .foreign_key(t, "t", "k", parent, "p", "k")
-        .foreign_key(t, "t", "k", parent, "p", "k", ignore_nulls=True, name="fk ignoring nulls")
-        .run()
-        .collect()
-    )
-    assert [r.violations for r in got] == [1, 0, 2, 0]
+@pytest.mark.parametrize(
+    ("check", "label", "violations", "severity"),
+    [
+        (Check("boxes", "not_null", "box"), "boxes.box not null", 2, "error"),
+        (Check("boxes", "positive", "square_metres"), "boxes.square_metres > 0", 3, "error"),
+        (Check("boxes", "range", "square_metres", (0, 20)), "boxes.square_metres in [0, 20]", 2, "warn"),
+        (Check("boxes", "in_set", "horse", ["mare", "gelding"]), "boxes.horse in set", 2, "error"),
+        (Check("boxes", "in_set", "horse", ("kinds", "kind")), "boxes.horse in set", 2, "error"),
+        (Check("boxes", "parent", "groom", ("staff", "name")), "boxes.groom -> staff.name", 2, "error"),
+        (Check("boxes", "parent", "groom", ("staff", "name"), skip_nulls=True), "boxes.groom -> staff.name", 1, "error"),
+        (Check("boxes", "unique", "box"), "boxes unique on (box)", 2, "error"),
+        (Check("boxes", "unique", "box", skip_nulls=True), "boxes unique on (box)", 1, "error"),
+        (Check("boxes", "unique", ("box", "horse")), "boxes unique on (box, horse)", 0, "error"),
+        (Check("boxes", "min_rows", bound=6), "boxes row count >= 6", 0, "error"),
+        (Check("boxes", "min_rows", bound=9), "boxes row count >= 9", 1, "error"),
+        (Check("boxes", "none_where", bound="horse = 'zebra'", name="no zebras"), "no zebras", 1, "error"),
+        (Check("boxes", "sql", bound="SELECT count(*) AS violations FROM checked_boxes WHERE groom = 'Bo'", name="Bo rests", severity="warn"), "Bo rests", 2, "warn"),
+    ],
+)
+def test_each_rule_counts_its_violations(stable, check, label, violations, severity):
+    row = evaluate(stable, [check]).first()
+    assert (row["expectation"], row["violations"], row["success"], row["severity"]) == (label, violations, not violations, severity)
 
 
-def test_row_checks_share_one_scan(spark):
-    t = small_table(spark)
-    plan = Suite("t").positive(t, "t", "val").not_null(t, "t", "id").in_set(t, "t", "cat", ["a"]).run()
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Scan ExistingRDD") + text.count("LocalTableScan") + text.count("Scan") >= 1
-    assert "Union" not in text
+def test_results_keep_the_order_and_details_of_the_checks(stable):
+    checks = [Check("boxes", "unique", "box", detail="one horse a box"), Check("boxes", "not_null", "box"), Check("staff", "min_rows", bound=1)]
+    rows = evaluate(stable, checks).collect()
+    assert [(r["check_order"], r["detail"], r["violations"]) for r in rows] == [(0, "one horse a box", 2), (1, "", 2), (2, "", 0)]
+    with pytest.raises(ValueError):
+        evaluate(stable, [Check("boxes", "tidy", "box")])
 
 
 def test_gate_and_report_on_worked_case(spark):
     wh = Warehouse(spark, worked_case(spark))
     categories = spark.createDataFrame([("Halters",), ("Reins",), ("Bridles",)], "category string")
-    checks = [
-        suites.catalog_suite(wh.dim_product, categories),
-        suites.sales_suite(wh.fct_orders, wh.dim_product),
-        suites.inventory_suite(wh.fct_inventory_snapshot, wh.dim_product),
-    ]
-    results = suites.suite_results(checks)
+    tables = {name: wh.model(name) for name in ("dim_product", "fct_orders", "fct_inventory_snapshot")}
+    results = evaluate({**tables, "category_list": categories}, suites.publishing_checks())
     rows = results.collect()
     assert len(rows) == 17
     failed = {r.expectation for r in rows if not r.success}
@@ -95,7 +84,7 @@ def test_checks_fail_on_dirty_facts(spark):
     wh = Warehouse(spark, worked_case(spark))
     dirty = wh.fct_orders.withColumn("channel", F.when(F.col("sku") == "A", "kiosk").otherwise(F.col("channel")))
     dirty = dirty.unionByName(dirty.limit(1))
-    got = {r.expectation: r.violations for r in suites.sales_suite(dirty, wh.dim_product).run().collect()}
+    got = {r.expectation: r.violations for r in evaluate({"fct_orders": dirty, "dim_product": wh.dim_product}, suites.sales_checks()).collect()}
     assert got["fct_orders.channel in set"] >= 2
     assert got["fct_orders unique on (order_line_key)"] == 1
 

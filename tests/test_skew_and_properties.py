@@ -70,15 +70,10 @@ def test_keep_first_matches_brute_force(spark, rows):
     assert got == sorted(expected, key=repr)
 
 
-def test_salted_dimension_join_equals_plain_join(spark):
-    from tackroom.operators.joins import dimension_join, hot_keys
+def test_cleaning_plans_start_no_job(spark):
+    from tackroom.operators.clean import clean
 
-    raw = hot_key_case(spark)
-    wh = Warehouse(spark, raw)
-    lines = wh.clean_order_items.select("order_id", "sku", "quantity")
-    products = wh.dim_product.select("sku", "category")
-    assert hot_keys(lines, "sku", 0.2) == ["S000"]
-    plain = sorted(map(tuple, lines.join(products, "sku").collect()))
-    salted = dimension_join(lines, products, "sku", broadcast_rows=0, salts=8, hot_share=0.2)
-    assert sorted(map(tuple, salted.collect())) == plain
-    assert "_salt" not in salted.columns
+    rows = hot_key_case(spark)["order_items"].repartition(3)
+    spark.sparkContext.setJobGroup("cleaning-plan", "building a cleaning plan")
+    clean(rows, "order_items").rows
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning-plan")
