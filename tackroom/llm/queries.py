@@ -63,15 +63,16 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per file; its number is the shard that its rows are in now.
     files = [r["file"] for r in located.select("file").distinct().orderBy("file").collect()]
     numbers = spark.createDataFrame([(f, k) for k, f in enumerate(files)], "file string, old_shard int")
-    dealt = reshard.rewrite_shards(located.join(F.broadcast(numbers), "file").drop("file"), SHARDS)
-    return dealt.select(
+    dealt, listed = reshard.rewrite_shards(located.join(F.broadcast(numbers), "file").drop("file"), SHARDS)
+    described = dealt.select(
         "doc_id",
         reshard.row_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
-        F.col("slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
+    )
+    return described.join(listed, ["doc_id", "shard"]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
 
 

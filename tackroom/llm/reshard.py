@@ -158,11 +158,13 @@ def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard") -> tuple[DataFrame, list[Transfer]]:
-    """(doc_id, old_shard, shard, slot) of every row, and the transfers behind it.
+    """Where every row goes, and the transfers behind it.
 
-    `old_shard` names the column with the number of the shard that holds a row now. Each
-    shard's slots are gapless from 0. Repeated rows each get a slot of their own; rows
-    with a null text count 16 bytes.
+    `old_shard` names the column with the number of the shard that holds a row now. Returned
+    columns: doc_id, old_shard, shard, slot; size and tie, by which, with the doc_id, rows are
+    ordered within their old shard; and first, true for the first row of each transfer. Each
+    shard's slots are gapless from 0. Repeated rows each get a slot of their own; rows with a
+    null text count 16 bytes.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
@@ -179,28 +181,41 @@ def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard
     placed = _numbered(rows, ["size", "doc_id", "tie"], scratch).join(F.broadcast(own), "old_shard")
     move = F.filter("moves", lambda m: (m["begin"] <= F.col("place")) & (F.col("place") < m["end"]))[0]
     assigned = placed.withColumn("move", move).select(
-        "doc_id", "old_shard", F.col("move.to").alias("shard"), (F.col("move.slot") + F.col("place") - F.col("move.begin")).alias("slot")
+        "doc_id", "old_shard", F.col("move.to").alias("shard"), (F.col("move.slot") + F.col("place") - F.col("move.begin")).alias("slot"),
+        "size", "tie", (F.col("place") == F.col("move.begin")).alias("first"),
     )
     stored = scratch.store(assigned, "assigned")
     scratch.drop("rows", "ranged")
     return stored, transfers
 
 
-def rewrite_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard", rows_per_file: int = 100_000) -> DataFrame:
-    """`docs` dealt anew, read back from the rewritten files with the columns shard and slot.
+def rewrite_shards(
+    docs: DataFrame, shards: int = 40, old_shard: str = "old_shard", rows_per_file: int = 100_000
+) -> tuple[DataFrame, DataFrame]:
+    """`docs` dealt anew, read back from the rewritten files with the column shard; and the
+    list of all rows (doc_id, shard, slot).
 
     doc_id must be unique. Shards that neither gain nor lose rows are not written again but
-    read where they are. A shard is written in files of at most `rows_per_file` rows, each by
-    one task.
+    read where they are. A large shard is written in several files of about `rows_per_file`
+    rows, each by one task. Rows find their new shard by comparing themselves with the first
+    row of each transfer, so texts are moved once, to the task that writes them.
     """
     spark = docs.sparkSession
     assigned, transfers = assign_shards(docs, shards, old_shard)
+    border = F.struct(F.struct("size", "doc_id", "tie").alias("row"), "shard")
+    borders = assigned.where("first").groupBy("old_shard").agg(F.collect_list(border).alias("_borders"))
+    row = F.struct(row_size(F.col("text")).alias("size"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("tie"))
+    passed = F.filter("_borders", lambda b: b["row"] <= row)
+    # One short list per old shard: there are about as many transfers as shards.
+    dealt = docs.drop("shard").join(F.broadcast(borders.withColumnRenamed("old_shard", "_old")), F.col(old_shard) == F.col("_old"))
+    dealt = dealt.withColumn("shard", F.array_max(passed)["shard"]).drop("_borders", "_old")
+
     touched = {x for t in transfers if t.shard != t.to for x in (t.shard, t.to)}
-    here = assigned.select(F.col("doc_id").alias("_id"), "shard", "slot")
-    dealt = docs.drop("shard", "slot").join(here, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
     path = scratch_path(spark, "shards")
     changed = dealt.where(F.col("shard").isin(*touched)) if touched else dealt.limit(0)
-    changed.repartition("shard", F.floor(F.col("slot") / rows_per_file)).write.partitionBy("shard").parquet(path)
-    schema = changed.schema
-    written = spark.read.schema(schema).parquet(path).select(*schema.names)
-    return written.unionByName(dealt.where(~F.col("shard").isin(*touched))) if len(touched) < shards else written
+    files = 1 + sum(t.end - t.begin for t in transfers) // (shards * rows_per_file)
+    changed.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(files))).write.partitionBy("shard").parquet(path)
+    written = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
+    if len(touched) < shards:
+        written = written.unionByName(dealt.where(~F.col("shard").isin(*touched)) if touched else dealt)
+    return written, assigned.select("doc_id", "shard", "slot")

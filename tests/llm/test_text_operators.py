@@ -91,7 +91,8 @@ def test_transfers_level_the_shards_and_move_the_smallest_rows():
 def test_rewritten_shards_hold_every_row_once(spark):
     docs = {k: "x" * (k * k % 700) if k % 9 else None for k in range(200)}
     rows = spark.createDataFrame([(k, t, 0 if k % 3 else k % 50) for k, t in docs.items()], "doc_id long, text string, old_shard int")
-    dealt = reshard.rewrite_shards(rows, 8, rows_per_file=10).collect()
+    texts, listed = reshard.rewrite_shards(rows, 8, rows_per_file=10)
+    dealt = texts.join(listed, ["doc_id", "shard"]).collect()
     assert {r["doc_id"]: r["text"] for r in dealt} == docs
     slots = defaultdict(list)
     for r in dealt:
