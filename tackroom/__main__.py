@@ -1,6 +1,6 @@
 """Run the daily refresh from the command line.
 
-    spark-submit -m tackroom --exports s3://bucket/exports --format csv \\
+    python -m tackroom --exports s3://bucket/exports --format csv \\
         --categories s3://bucket/ref/category_list.parquet --lake s3://bucket/lake --source csv
 
 or `python -m tackroom ...` with a local Spark. Prints one line per model with its

@@ -1,6 +1,7 @@
 """The warehouse as one lazy plan: raw tables in, clean tables, star schema and marts out.
 
-Nothing here runs a job: each property returns a DataFrame whose plan Catalyst
+Most properties only build a plan; trailing sales and stored models write tables that
+later steps share. Each property returns a DataFrame whose plan Catalyst
 optimises as a whole, pruning columns and pushing filters into the raw scans.
 """
 
