@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +41,7 @@ class Ranks:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pad = len(ranks)
-        self.chunks: dict[str, list[int]] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text. Tokens reach over a space only from its front, so a text without
@@ -49,12 +49,12 @@ class Ranks:
         if JOINED_SPACE.search(text):
             return np.array(self.encoding.encode_ordinary(text), np.uint32)
         first, *rest = text.split(" ")
-        if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-        for chunk in set(rest).difference(self.chunks):
-            self.chunks[chunk] = self.encoding.encode_ordinary(" " + chunk)
-        ids = chain(self.encoding.encode_ordinary(first), chain.from_iterable(map(self.chunks.__getitem__, rest)))
-        return np.fromiter(ids, np.uint32)
+        chunks, encode = self.chunks, self.encoding.encode_ordinary
+        if len(chunks) > CACHED_CHUNKS:
+            chunks.clear()
+        for chunk in set(rest).difference(chunks):
+            chunks[chunk] = array("I", encode(" " + chunk)).tobytes()
+        return np.frombuffer(array("I", encode(first)).tobytes() + b"".join(map(chunks.__getitem__, rest)), np.uint32)
 
 
 class Piece(NamedTuple):
