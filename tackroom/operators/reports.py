@@ -66,33 +66,42 @@ def units_per_sku(fct: DataFrame, products: DataFrame, name: str = "units_sold")
     return products.select("sku").join(sold, "sku", "left").select("sku", _zero(name))
 
 
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """One row: how many days the calendar has, at least 1."""
+    return calendar.agg(F.greatest(F.count(F.lit(1)), F.lit(1)).cast("bigint").alias("days"))
+
+
+def reorder_point(units: Column, days: Column, lead: Column) -> Column:
+    """Units sold in a lead time at the average pace of `units` in `days`, at least 5."""
+    return F.greatest(F.lit(5).cast("bigint"), F.call_function("div", units * lead, days)).cast("bigint")
+
+
+def order_up_to(units: Column, days: Column, lead: Column) -> Column:
+    """The stock level to order up to: three reorder points, at least 20."""
+    return F.greatest(reorder_point(units, days, lead) * 3, F.lit(20).cast("bigint"))
+
+
 def reorder_policy(
     products: DataFrame, fct: DataFrame, calendar: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per product: average daily units over the calendar, a reorder point covering the lead
-    time (at least 5) and an order-up-to level (three reorder points, at least 20)."""
-    lead = settings.lead_time_days
-    days = calendar.agg(F.greatest(F.count(F.lit(1)), F.lit(1)).cast("bigint").alias("days"))
-    units = units_per_sku(fct, products)
-    point = F.greatest(F.lit(5).cast("bigint"), F.call_function("div", F.col("units_sold") * lead, F.col("days")))
-    return (
-        units.crossJoin(F.broadcast(days))
-        .select(
-            "sku",
-            "units_sold",
-            (F.col("units_sold") / F.col("days")).cast("double").alias("avg_daily_units"),
-            point.cast("bigint").alias("reorder_point"),
-        )
-        .withColumn("order_up_to", F.greatest(F.col("reorder_point") * 3, F.lit(20).cast("bigint")))
+    time and an order-up-to level."""
+    pace = F.col("units_sold"), F.col("days"), F.lit(settings.lead_time_days)
+    return units_per_sku(fct, products).crossJoin(F.broadcast(calendar_days(calendar))).select(
+        "sku",
+        "units_sold",
+        (F.col("units_sold") / F.col("days")).cast("double").alias("avg_daily_units"),
+        reorder_point(*pace).alias("reorder_point"),
+        order_up_to(*pace).alias("order_up_to"),
     )
 
 
-def reorder_quantities(velocity: DataFrame, policy: DataFrame) -> DataFrame:
-    """For skus at risk ('reorder_now' or 'watch'): order up to the policy level."""
-    at_risk = velocity.filter(F.col("stockout_risk").isin("reorder_now", "watch")).select(
-        "sku", "stockout_risk", "units_28d", "on_hand_units"
-    )
-    return at_risk.join(policy.select("sku", "order_up_to"), "sku").select(
+def reorder_quantities(velocity: DataFrame, calendar: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """For skus at risk ('reorder_now' or 'watch'): order up to the policy level, which follows
+    from the lifetime units that the velocity mart already has."""
+    at_risk = velocity.filter(F.col("stockout_risk").isin("reorder_now", "watch"))
+    level = order_up_to(F.col("units_lifetime"), F.col("days"), F.lit(settings.lead_time_days))
+    return at_risk.crossJoin(F.broadcast(calendar_days(calendar))).withColumn("order_up_to", level).select(
         "sku",
         "stockout_risk",
         "units_28d",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tackroom.operators import approx, audits, defects, forecast, reports
+from tackroom.operators import approx, audits, baskets, billing, defects, forecast, purchasing, reports, restatement
 from tackroom.plans import refresh
 from tackroom.plans.refresh import write_quarantine
 from tackroom.plans.warehouse import MODELS, Warehouse
@@ -20,7 +20,7 @@ from tackroom.quality.expectations import evaluate
 from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.exports import read_exports
-from tackroom.sources.lake import materialize, new_path, table_path
+from tackroom.sources.lake import materialize, new_path, table_path, write_layer
 from tackroom.streaming import clean_stream
 from tackroom.streaming import marts as stream_marts
 
@@ -105,8 +105,7 @@ def reorder_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reorder_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    policy = reports.reorder_policy(wh.dim_product, wh.fct_orders, wh.dim_date, wh.settings)
-    return reports.reorder_quantities(wh.mart_sku_velocity, policy)
+    return reports.reorder_quantities(wh.mart_sku_velocity, wh.dim_date, wh.settings)
 
 
 def top_skus_by_units_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +154,32 @@ def stockout_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stockout_risk_history(wh.fct_orders, wh.fct_inventory_snapshot, wh.settings)
 
 
+def channel_fee_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable statement rows are written to a quarantine table with their reason."""
+    statements = billing.tag_statements(spark.read.parquet(table_path(tables_dir, "fee_statements.parquet")))
+    unusable = statements.where(F.col("reject_reason").isNotNull()).drop("billed_channel", "amount")
+    write_layer(unusable, new_path(spark, "quarantine"), "fee_statements")
+    return billing.reconcile_fees(warehouse(spark, tables_dir).fct_orders, billing.current_statements(statements))
+
+
+def supplier_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One purchase order per supplier is written; the rows of all of them are returned."""
+    wh = warehouse(spark, tables_dir)
+    terms = purchasing.supplier_terms(spark.read.parquet(table_path(tables_dir, "supplier_lead_times.parquet")))
+    orders = purchasing.purchase_orders(wh.mart_sku_velocity, wh.dim_product, wh.dim_date, terms, wh.settings)
+    return purchasing.write_purchase_orders(orders, new_path(spark, "purchase-orders"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(warehouse(spark, tables_dir).fct_orders)
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    closing = restatement.closing_lines(wh.cleaned["orders"], wh.cleaned["order_items"], wh.dim_product, wh.settings)
+    return restatement.month_close_restatement(closing, wh.fct_orders)
+
+
 # Audits
 def join_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)

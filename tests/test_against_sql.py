@@ -9,7 +9,9 @@ import pytest
 from tackroom.plans import queries
 from tackroom.plans.sql import query_statements
 
-TABLES = ("products", "order_headers", "order_items", "inventory_snapshots", "category_list")
+TABLES = (
+    "products", "order_headers", "order_items", "inventory_snapshots", "category_list", "fee_statements", "supplier_lead_times",
+)
 SQL = query_statements()
 
 
