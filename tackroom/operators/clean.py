@@ -199,11 +199,16 @@ class Cleaned:
 
     @cached_property
     def _tally(self) -> DataFrame:
-        reasons = [r for r, _ in self.rule.rejections()]
-        counts = [F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col(REJECT_REASON).isNull()).alias("valid_rows")]
-        counts += [F.count_if(F.col(REJECT_REASON) == r).alias(f"r_{r}") for r in reasons]
-        kept = self.winners.agg(F.count(F.lit(1)).alias("rows_out"))
-        return self.tagged.agg(*counts).crossJoin(kept)
+        """One row of counts, from one scan: rows are counted per key, and each key with a
+        valid row has one winner."""
+        tests = {"valid_rows": F.col(REJECT_REASON).isNull()}
+        tests |= {f"r_{r}": F.col(REJECT_REASON) == r for r, _ in self.rule.rejections()}
+        counts = {"rows_in": F.count(F.lit(1))} | {name: F.count_if(test) for name, test in tests.items()}
+        per_key = self.tagged.groupBy(*self.rule.keys).agg(*[c.alias(name) for name, c in counts.items()])
+        return per_key.agg(
+            *[F.coalesce(F.sum(name), F.lit(0).cast("bigint")).alias(name) for name in counts],
+            F.count_if(F.col("valid_rows") > 0).alias("rows_out"),
+        )
 
     def report(self) -> DataFrame:
         """One row: entity, rows_in, rows_out, rows_rejected."""
