@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tackroom.operators import approx, audits, baskets, billing, defects, forecast, purchasing, reports, restatement
 from tackroom.plans import refresh
 from tackroom.plans.refresh import write_quarantine
-from tackroom.plans.warehouse import MODELS, Warehouse
+from tackroom.plans.warehouse import Warehouse
 from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
 from tackroom.sources import landing, publish
@@ -298,7 +298,7 @@ def clean_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     tables = {e: wh.clean(e) for e in ENTITIES}
-    tables.update({name: wh.model(name) for name in MODELS})
+    tables.update(wh.materialized())  # the marts then read the stored facts
     return publish.publish_tables(spark, tables, new_path(spark, "published"))
 
 
