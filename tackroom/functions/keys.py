@@ -15,6 +15,11 @@ def decimal_text(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), r"(\.[0-9]+?)0*$", "$1")
 
 
+def plain_number_text(c: Column) -> Column:
+    """Render a decimal without trailing fraction zeros: -3.00 is '-3', 0.1250 is '0.125'."""
+    return F.regexp_replace(decimal_text(c), r"\.0\z", "")
+
+
 def order_line_key(order_id: Column, sku: Column, quantity: Column, unit_price: Column) -> Column:
     """Lower-case hex MD5 of 'order_id|sku|quantity|unit_price'; NULL if any part is NULL."""
     sep = F.lit("|")

@@ -25,6 +25,11 @@ def nulls_last_fields(columns: Sequence[str]) -> list[Column]:
     return fields
 
 
+def candidate(order: Sequence[str], payload: Sequence[str]) -> Column:
+    """A struct whose minimum is the row smallest by `order`, with `payload` in its field `row`."""
+    return F.struct(*nulls_last_fields(order), F.struct(*payload).alias("row"))
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,10 +45,10 @@ def keep_first(
     condition here rather than filtering first keeps the row test above the
     aggregation, where it runs in parallel with the rest of the map-side work.
     """
-    candidate = F.struct(*nulls_last_fields(order), F.struct(*payload).alias("row"))
+    best = candidate(order, payload)
     if where is not None:
-        candidate = F.when(where, candidate)
-    picked = df.groupBy(*keys).agg(F.min(candidate).alias("_w"))
+        best = F.when(where, best)
+    picked = df.groupBy(*keys).agg(F.min(best).alias("_w"))
     if where is not None:
         picked = picked.filter(F.col("_w").isNotNull())
     return picked.select(*keys, *[F.col(f"_w.row.{p}").alias(p) for p in payload])

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tackroom.operators import approx, audits, baskets, billing, defects, forecast, purchasing, reports, restatement
-from tackroom.plans import refresh
+from tackroom.plans import incremental, refresh, reprocess
 from tackroom.plans.refresh import write_quarantine
 from tackroom.plans.warehouse import Warehouse
 from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
+from tackroom.quality.failures import failures
 from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.exports import read_exports
@@ -226,10 +227,17 @@ def frequent_skus_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Quality
+def _checked_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    models = warehouse(spark, tables_dir).materialized(("dim_product", "fct_orders", "fct_inventory_snapshot"))
+    return {**models, "category_list": category_list(spark, tables_dir)}
+
+
 def _publishing_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse(spark, tables_dir)
-    models = wh.materialized(("dim_product", "fct_orders", "fct_inventory_snapshot"))
-    return evaluate({**models, "category_list": category_list(spark, tables_dir)}, suites.publishing_checks(wh.settings))
+    return evaluate(_checked_models(spark, tables_dir), suites.publishing_checks())
+
+
+def quality_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures(_checked_models(spark, tables_dir), suites.publishing_checks(), suites.record_keys())
 
 
 SUITE_COLUMNS = ("expectation", "success", "violations", "severity")
@@ -329,6 +337,26 @@ def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("entity", *[c for c in both.columns if c != "entity"])
 
 
+def defect_recovery_drill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return defects.recovery_drill(materialize(wh.clean_orders, "orders"), materialize(wh.clean_order_items, "lines"))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's exports applied to clean tables that start empty."""
+    return incremental.incremental_refresh(spark, warehouse(spark, tables_dir).raw, new_path(spark, "incremental"))
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the two repairable entities, then repair what their quarantine holds."""
+    wh = warehouse(spark, tables_dir)
+    root, repaired = new_path(spark, "lake"), new_path(spark, "repaired")
+    for entity in reprocess.REPAIRS:
+        write_layer(wh.clean(entity), table_path(root, "clean"), entity)
+        write_layer(wh.cleaned[entity].rejects, table_path(root, "quarantine"), entity)
+    return reprocess.reprocess_quarantine(spark, table_path(root, "clean"), table_path(root, "quarantine"), repaired)
+
+
 def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return forecast.sku_demand_forecast(wh.mart_sku_velocity, wh.dim_date, wh.settings)

@@ -74,28 +74,33 @@ class Check:
         }.get(self.rule, lambda: f"{self.table}: {self.bound}")()
 
 
-def _is_lookup(check: Check) -> bool:
+def is_lookup(check: Check) -> bool:
+    """Whether a check compares values with those of another table."""
     return check.rule == "parent" or (check.rule == "in_set" and isinstance(check.bound, tuple))
 
 
-def _row_count(check: Check) -> Column | None:
-    """The aggregate that counts a row-level check's violations; None for other rules."""
+def wrong_row(check: Check) -> Column | None:
+    """The condition under which a single row violates a check; None for rules about more than one row."""
     value = F.col(check.keys[0]) if check.keys else None
+    if check.rule == "not_null":
+        return value.isNull()
+    if check.rule == "positive":
+        return value.isNull() | (value <= 0)
+    if check.rule == "range":
+        return (value < F.lit(check.bound[0])) | (value > F.lit(check.bound[1]))
+    if check.rule == "in_set" and not is_lookup(check):
+        return ~value.isin(list(check.bound))
+    if check.rule == "none_where":
+        return F.expr(check.bound)
+    return None
+
+
+def _row_count(check: Check) -> Column | None:
+    """The aggregate that counts a check's violations in one scan; None if it takes more."""
     if check.rule == "min_rows":
         return F.when(F.count(F.lit(1)) < check.bound, 1).otherwise(0)
-    if check.rule == "not_null":
-        wrong = value.isNull()
-    elif check.rule == "positive":
-        wrong = value.isNull() | (value <= 0)
-    elif check.rule == "range":
-        wrong = (value < F.lit(check.bound[0])) | (value > F.lit(check.bound[1]))
-    elif check.rule == "in_set" and not _is_lookup(check):
-        wrong = ~value.isin(list(check.bound))
-    elif check.rule == "none_where":
-        wrong = F.expr(check.bound)
-    else:
-        return None
-    return F.count_if(wrong)
+    wrong = wrong_row(check)
+    return None if wrong is None else F.count_if(wrong)
 
 
 def repeated_keys(df: DataFrame, columns: Iterable[str], skip_nulls: bool = False) -> DataFrame:
@@ -107,7 +112,7 @@ def repeated_keys(df: DataFrame, columns: Iterable[str], skip_nulls: bool = Fals
 
 def _key_count(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row, `violations`, for a check that compares rows with each other or with a table."""
-    if _is_lookup(check):
+    if is_lookup(check):
         parent, column = check.bound
         exempt = check.skip_nulls or check.rule == "in_set"
         return orphan_count(tables[check.table], check.keys[0], tables[parent], column, exempt)

@@ -3,7 +3,7 @@ declared column tests of every model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, RISK_CLASSES, Settings
@@ -53,6 +53,15 @@ def publishing_checks(settings: Settings = DEFAULT_SETTINGS) -> tuple[Check, ...
     return catalog_checks(settings) + sales_checks(settings) + inventory_checks(settings)
 
 
+def record_keys() -> dict[str, Column]:
+    """What names a record of each checked model."""
+    return {
+        "dim_product": F.col("sku"),
+        "fct_orders": F.col("order_line_key"),
+        "fct_inventory_snapshot": F.concat_ws("|", F.col("snapshot_date").cast("string"), F.col("sku")),
+    }
+
+
 def quality_gate(results: DataFrame) -> DataFrame:
     """One row: passed unless an 'error' check failed; total, failed (warnings included)
     and error_failures."""

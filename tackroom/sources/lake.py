@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _MADE: set[str] = set()
@@ -112,6 +113,16 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at `path`, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def write_layer(df: DataFrame, root: str, name: str) -> str:
     """Overwrite one table of a layer as Parquet and return its location."""
     path = table_path(root, name)

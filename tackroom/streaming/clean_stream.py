@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tackroom.operators.clean import REJECT_REASON, RULES, clean, pick_winners, tag
 from tackroom.sources.entities import raw_schema
-from tackroom.sources.lake import table_path
+from tackroom.sources.lake import read_if_present, table_path
 
 BATCH = "_batch"
 
@@ -73,21 +73,10 @@ def start_clean_stream(
 UPTO = "_upto"
 
 
-def _read_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if path is None:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def _candidates(spark: SparkSession, table_root: str, base_root: str | None) -> DataFrame | None:
     """The newest compacted base (if any) plus the batch outputs written after it."""
-    batches = _read_or_none(spark, table_root)
-    base = _read_or_none(spark, base_root)
+    batches = read_if_present(spark, table_root)
+    base = read_if_present(spark, base_root) if base_root else None
     if base is None:
         return None if batches is None else batches.drop(BATCH)
     upto = base.agg(F.max(UPTO)).first()[0]
@@ -117,7 +106,7 @@ def compact_clean_table(spark: SparkSession, entity: str, table_root: str, base_
     them. It may run while the stream runs: if a newer batch slips into the base it
     is read again later, and taking the best candidate twice changes nothing.
     """
-    batches = _read_or_none(spark, table_root)
+    batches = read_if_present(spark, table_root)
     if batches is None:
         return None
     upto = batches.agg(F.max(BATCH)).first()[0]
