@@ -86,27 +86,29 @@ class Flow:
 def plan_transfers(blocks: list[Block], shards: int) -> list[Transfer]:
     """How the rows of the old shards fill shards 0 to `shards` - 1 with counts at most one apart.
 
-    Old shards numbered `shards` or higher are emptied. Transfers of a shard to itself are
-    the rows that stay.
+    Old shards numbered `shards` or higher are emptied. All their rows move whatever the plan, so
+    together they are one node of the network, however many there are. Transfers of a shard
+    to itself are the rows that stay.
     """
     blocks = sorted(b for b in blocks if b.rows)
     total = sum(b.rows for b in blocks)
     if not total:
         return []
     source, pool, spare, sink = range(4)
-    flow = Flow(4 + shards + len(blocks))
+    staying = [b for b in blocks if b.shard < shards]
+    flow = Flow(4 + shards + len(staying))
     into = [flow.edge(pool, 4 + j, total) for j in range(shards)]
     for j in range(shards):
         flow.edge(4 + j, sink, total // shards)
         flow.edge(4 + j, spare, 1)
     flow.edge(spare, sink, total % shards)
+    flow.edge(source, pool, sum(b.rows for b in blocks if b.shard >= shards))
     stays: dict[int, list[int]] = {}
-    for k, b in enumerate(blocks):
+    for k, b in enumerate(staying):
         node = 4 + shards + k
         flow.edge(source, node, b.rows)
         flow.edge(node, pool, b.rows, b.size / b.rows)
-        if b.shard < shards:
-            stays.setdefault(b.shard, []).append(flow.edge(node, 4 + b.shard, b.rows))
+        stays.setdefault(b.shard, []).append(flow.edge(node, 4 + b.shard, b.rows))
     flow.run(source, sink)
 
     rows: dict[int, int] = {}
@@ -172,8 +174,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard
         docs.select("doc_id", F.col(old_shard).cast("int").alias("old_shard"), row_size(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")),
         "rows",
     )
-    # One row per shard and power of two: at most some forty for each shard.
-    classes = rows.groupBy("old_shard", F.floor(F.log2("size")).alias("class")).agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
+    # One row per shard and power of two, at most some forty; one for each shard that is emptied.
+    size_class = F.when(F.col("old_shard") < shards, F.floor(F.log2("size")))
+    classes = rows.groupBy("old_shard", size_class.alias("class")).agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
     blocks = [Block(r["old_shard"], r["rows"], r["size"]) for r in classes.orderBy("old_shard", "class").collect()]
     transfers = plan_transfers(blocks, shards)
     plan = spark.createDataFrame(transfers, "shard int, begin long, end long, to int, slot long")
