@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines that an earlier one holds; n_chars follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs).drop("n_lines", "n_dropped")
+    kept = line_dedup.drop_repeated_lines(docs, counts=False)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

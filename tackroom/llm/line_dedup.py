@@ -135,26 +135,26 @@ def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches
     return repeats
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataFrame:
-    """`docs` with repeated lines removed from `text`, and the columns n_lines (before)
-    and n_dropped.
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, counts: bool = True) -> DataFrame:
+    """`docs` with repeated lines removed from `text`, and with `counts` the columns n_lines
+    (before) and n_dropped.
 
     A null or empty text is one empty line and becomes an empty text. All other columns
-    are kept; existing columns n_lines and n_dropped are replaced. The repeats are as many as
-    the corpus makes them, so they are merge-joined at every size.
+    are kept, whatever their names; with `counts`, existing columns n_lines and n_dropped are
+    replaced. The repeats are as many as the corpus makes them, so they are merge-joined at
+    every size.
     """
     runs = LineRuns(docs.sparkSession)
     repeats = repeated_lines(docs, runs, min_chars, batches)
     runs.close()
-    lines = F.col("_lines")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeats"))
-    text = F.when(F.col("_repeats").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
-    )
-    own = repeats.select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    return (
-        docs.join(own.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("_lines", text_lines(F.col("text")))
-        .withColumns({"text": text, "n_lines": F.size(lines).cast("long"), "n_dropped": F.greatest(F.size("_repeats"), F.lit(0)).cast("long")})
-        .drop("_id", "_repeats", "_lines")
+    rows = docs.select(F.struct("*").alias("doc")).join(repeats.hint("merge"), F.col("doc.doc_id") == F.col("doc_id"), "left")
+    rows = rows.select("doc", "repeats", text_lines(F.col("doc.text")).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("repeats"))
+    text = F.when(F.col("repeats").isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(
+        F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n")
     )
+    new = {"text": text}
+    if counts:
+        new |= {"n_lines": F.size("lines").cast("long"), "n_dropped": F.greatest(F.size("repeats"), F.lit(0)).cast("long")}
+    old = {c: F.col("doc")[c] for c in docs.columns}
+    return rows.select(*[c.alias(name) for name, c in (old | new).items()])

@@ -126,3 +126,12 @@ def test_vector_links_equal_all_pairs_in_double_precision(spark, tile_rows):
     got = {r["vec_id"]: r for r in vectors.near_vectors(rows, tile_rows=tile_rows).collect()}
     assert {k: r["component_id"] for k, r in got.items()} == root
     assert {k: r["n_links"] for k, r in got.items()} == {k: sum(k in pair for pair in linked) for k in root}
+
+
+def test_columns_of_any_name_survive_line_dedup(spark):
+    docs = spark.createDataFrame(
+        [(1, "one and the same line\nx", 7, 8, 9), (2, "One and the same line \ny", 4, 5, 6)], "doc_id long, text string, n_lines int, repeats int, doc int"
+    )
+    kept = line_dedup.drop_repeated_lines(docs, counts=False)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "one and the same line\nx", 7, 8, 9), (2, "y", 4, 5, 6)]
