@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tackroom.llm.text import running
 from tackroom.sources.lake import Scratch
 
 # Possessive quantifiers match the same as greedy ones here, in time linear in the text.
@@ -36,16 +37,12 @@ def _matches(text: Column, pattern: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(v.alias("value"), b.alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value: string, before: string, start: int>>").alias("out"))
-    walked = F.aggregate(
-        pairs,
-        start,
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["before"]) + F.length(p["value"])).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(p["value"].alias("value"), p["before"].alias("before"), (acc["at"] + F.length(p["before"])).alias("start")))).alias("out"),
-        ),
-    )
-    return walked["out"]
+
+    def placed(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["before"])
+        return start + F.length(pair["value"]), F.struct(pair["value"].alias("value"), pair["before"].alias("before"), start.alias("start"))
+
+    return running(pairs, F.lit(0), "struct<value: string, before: string, start: int>", placed)
 
 
 def _digits(value: Column) -> Column:
@@ -79,7 +76,7 @@ def _context(before: Column) -> Column:
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, seeds, tokens): entities of a known form, and all tokens with a digit, each as
+    """(doc_id, seeds, tokens): entities of a known form, and all tokens with a digit that touch none, each as
     array<struct<kind, start, end, value, context>>."""
     text = F.col("text")
 
@@ -99,8 +96,34 @@ def scan_documents(docs: DataFrame) -> DataFrame:
         seeds.append(F.when(text.contains(MARKS[kind]), found).otherwise(none) if kind in MARKS else found)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.concat(*seeds).alias("seeds"), described("token", _matches(text, TOKEN)).alias("tokens")
+    ).withColumn("tokens", apart(F.col("tokens"), F.col("seeds")))
+
+
+def apart(tokens: Column, seeds: Column) -> Column:
+    """The tokens that touch no seed.
+
+    Both are walked together in order of start, once forward with the furthest end of the
+    seeds so far, once backward with the start of the next seed.
+    """
+    token = "struct<kind: string, start: int, end: int, value: string, context: string>"
+    mark = f"struct<start: int, rank: int, end: int, token: {token}>"
+    marks = F.array_sort(
+        F.concat(
+            F.transform(seeds, lambda s: F.struct(s["start"].alias("start"), F.lit(0).alias("rank"), s["end"].alias("end"), F.lit(None).cast(token).alias("token"))),
+            F.transform(tokens, lambda t: F.struct(t["start"].alias("start"), F.lit(1).alias("rank"), t["end"].alias("end"), t.alias("token"))),
+        )
     )
 
+    def forward(reached: Column, m: Column) -> tuple[Column, Column]:
+        return F.when(m["rank"] == 0, F.greatest(reached, m["end"])).otherwise(reached), F.when((m["rank"] == 0) | (reached <= m["start"]), m)
+
+    def backward(following: Column, m: Column) -> tuple[Column, Column]:
+        return F.when(m["rank"] == 0, m["start"]).otherwise(following), F.when(m["end"] <= following, m["token"])
+
+    behind = F.reverse(F.array_compact(running(marks, F.lit(0), mark, forward)))
+    free = F.array_compact(running(behind, F.lit(2**31 - 1), token, backward))
+    return F.when(F.size(seeds) == 0, tokens).otherwise(free)
+
 
 def trusted_contexts(graph: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.9) -> DataFrame:
     """(context, kind) of the lexical patterns behind which personal data is to be expected.
@@ -136,9 +159,8 @@ def find_private_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_
     """
     scratch = Scratch(docs.sparkSession)
     scanned = scratch.store(scan_documents(docs), "scanned")
-    apart = lambda t: ~F.exists("seeds", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     seeds = scanned.select(F.inline("seeds"))
-    tokens = scanned.select("doc_id", F.inline(F.filter("tokens", apart))).where(F.col("context").isNotNull())
+    tokens = scanned.select("doc_id", F.inline("tokens")).where(F.col("context").isNotNull())
     graph = seeds.where(F.col("context").isNotNull()).select("context", "value", "kind").distinct().unionByName(
         tokens.select("context", "value", F.lit(None).cast("string").alias("kind")).distinct()
     )

@@ -6,6 +6,7 @@ Personal data, benchmark items and pages in these tests are made up.
 import os
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tackroom.llm import bpe, decontaminate, packing, page_text, private_data, quality, reshard
 from tackroom.llm.labelled_pages import labelled_pages
+from tackroom.llm.text import running
 
 
 def words(text):
@@ -159,3 +161,30 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text(page, model) == "Head & line\nFirst bold word\nSecond\nOne\nTwo"
     for odd in ["", "<", "<!-- open", "<div>" * 5000 + "deep", '<p class="x' * 2000]:
         assert isinstance(page_text.main_text(odd, model), str)
+
+
+def test_tokens_apart_from_seeds(spark):
+    """Against comparing every token with every seed, on spans made up at random."""
+    random = Random(7)
+    spans = lambda kind, n: [(kind, a, a + random.randint(1, 9), "v", None) for a in random.sample(range(300), n)]
+    cases = [(k, spans("ip", random.choice([0, 1, 20])), spans("token", random.choice([0, 5, 40]))) for k in range(60)]
+    span = "array<struct<kind: string, start: int, end: int, value: string, context: string>>"
+    df = spark.createDataFrame(cases, f"k int, seeds {span}, tokens {span}")
+    found = {r["k"]: {(t["start"], t["end"]) for t in r["free"]} for r in df.select("k", private_data.apart(F.col("tokens"), F.col("seeds")).alias("free")).collect()}
+    assert found == {k: {t[1:3] for t in tokens if not any(s[1] < t[2] and t[1] < s[2] for s in seeds)} for k, seeds, tokens in cases}
+
+
+def test_running_results_cross_blocks(spark):
+    total = running(F.sequence(F.lit(1), F.col("n")), F.lit(0), "int", lambda acc, x: (acc + x, acc + x))
+    rows = spark.createDataFrame([(1,), (5,), (11,)], "n int").select(total.alias("sums")).collect()
+    assert [r["sums"] for r in rows] == [[k * (k + 1) // 2 for k in range(1, n + 1)] for n in (1, 5, 11)]
+    small = running(F.sequence(F.lit(1), F.col("n")), F.lit(0), "int", lambda acc, x: (acc + x, acc + x), block=3)
+    assert [r[0] for r in spark.createDataFrame([(1,), (5,), (11,)], "n int").select(small).collect()] == [r["sums"] for r in rows]
+
+
+def test_emptied_shards_are_spread_evenly():
+    blocks = [reshard.Block(s, 3 + s % 5, 100 * (s + 1)) for s in range(200)]
+    transfers = reshard.plan_transfers(blocks, 7)
+    got = [sum(t.end - t.begin for t in transfers if t.to == j) for j in range(7)]
+    assert sum(got) == sum(b.rows for b in blocks) and max(got) - min(got) <= 1
+    assert all(any(t.shard == t.to == j and t.end - t.begin == blocks[j].rows for t in transfers) for j in range(7))
