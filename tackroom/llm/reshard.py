@@ -219,6 +219,7 @@ def rewrite_shards(
     files = 1 + sum(t.end - t.begin for t in transfers) // (shards * rows_per_file)
     changed.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(files))).write.partitionBy("shard").parquet(path)
     written = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
-    if len(touched) < shards:
-        written = written.unionByName(dealt.where(~F.col("shard").isin(*touched)) if touched else dealt)
+    whole = set(range(shards)) - touched
+    if whole:
+        written = written.unionByName(dealt.where(F.col("shard").isin(*whole)))
     return written, assigned.select("doc_id", "shard", "slot")

@@ -102,6 +102,14 @@ def test_rewritten_shards_hold_every_row_once(spark):
     assert {len(s) for s in slots.values()} == {25} and all(sorted(s) == list(range(25)) for s in slots.values())
 
 
+def test_untouched_shards_stay_when_others_are_emptied(spark):
+    old = [0] * 5 + [1] * 4 + [2]
+    rows = spark.createDataFrame([(k, f"text {k}", s) for k, s in enumerate(old)], "doc_id long, text string, old_shard int")
+    texts, listed = reshard.rewrite_shards(rows, 2)
+    assert sorted((r["doc_id"], r["text"]) for r in texts.collect()) == [(k, f"text {k}") for k in range(10)]
+    assert Counter(r["shard"] for r in texts.collect()) == Counter(r["shard"] for r in listed.collect()) == {0: 5, 1: 5}
+
+
 def test_word_bpe_equals_the_tokenizers_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
