@@ -26,23 +26,32 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
-TOKEN = r"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z._%+@-]*+[0-9])[A-Za-z0-9._%+@-]++"
+# Digit groups parted by single spaces, hyphens or brackets are one token, like (555) 123-4567.
+APART = r"(?<![A-Za-z0-9._%+@-])"
+DIGITS = r"[0-9]++(?:-[0-9]++)*+(?![._%+@-]*+[A-Za-z0-9])"
+BRACKETED = r"\([0-9]++(?:[\x20-][0-9]++)*+\)[\x20-]?+(?=[0-9])"
+NUMBER = rf"(?:{BRACKETED}|(?=[0-9]){APART}){DIGITS}(?:(?:\x20|[\x20-]?+{BRACKETED}){DIGITS})*+"
+TOKEN = rf"{NUMBER}|{APART}(?=[A-Za-z._%+@-]*+[0-9])[A-Za-z0-9._%+@-]++"
 CONTEXT_CHARS = 80
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """array<struct<value, before, start>> of all matches, `before` being the text between the
-    previous match and this one, `start` counted in code points."""
+    """array<struct<value, before, start>> of all matches, `before` being the last `CONTEXT_CHARS`
+    characters before the match, earlier matches included, `start` counted in code points."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(v.alias("value"), b.alias("before")))
 
-    def placed(at: Column, pair: Column) -> tuple[Column, Column]:
-        start = at + F.length(pair["before"])
-        return start + F.length(pair["value"]), F.struct(pair["value"].alias("value"), pair["before"].alias("before"), start.alias("start"))
+    def state(at: Column, tail: Column) -> Column:
+        return F.struct(at.alias("at"), F.substring(tail, -CONTEXT_CHARS, CONTEXT_CHARS).alias("tail"))
 
-    return running(pairs, F.lit(0), "struct<value: string, before: string, start: int>", placed)
+    def placed(last: Column, pair: Column) -> tuple[Column, Column]:
+        start, before = last["at"] + F.length(pair["before"]), F.concat(last["tail"], pair["before"])
+        match = F.struct(pair["value"].alias("value"), state(start, before)["tail"].alias("before"), start.alias("start"))
+        return state(start + F.length(pair["value"]), F.concat(before, pair["value"])), match
+
+    return running(pairs, state(F.lit(0), F.lit("")), "struct<value: string, before: string, start: int>", placed)
 
 
 def _digits(value: Column) -> Column:
@@ -70,7 +79,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _context(before: Column) -> Column:
     """The last two words before an entity on its line, lower-cased, digits as 0; null if there are fewer."""
-    tail = F.regexp_replace(F.lower(F.right(before, F.lit(CONTEXT_CHARS))), "[0-9]", "0")
+    tail = F.regexp_replace(F.lower(before), "[0-9]", "0")
     found = F.regexp_extract(tail, r"(?:^|\s)(\S+[^\S\n]+\S+[^\S\n]*[^\s\w]?)$", 1)
     return F.when(found != "", F.trim(found))
 

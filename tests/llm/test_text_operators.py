@@ -79,6 +79,23 @@ def test_contexts_of_known_entities_point_out_others(spark):
     assert not any(spans for doc_id, spans in found.items() if doc_id != 20)
 
 
+def test_contexts_reach_numbers_in_groups_and_behind_numbers(spark):
+    known = [f"order {k} done, please call us +1 555 123 {4000 + k} today" for k in range(12)]
+    known += [f"room {20 + k} tel +1 555 124 {4000 + k}" for k in range(12)]
+    known += [f"ring 0800-{7000 + k} or +1 555 125 {4000 + k}" for k in range(12)]
+    others = {
+        "please call us 030 1234567.": ["030 1234567"],
+        "please call us (555) 123-4567 (24 hours)": ["(555) 123-4567"],
+        "please call us 0171 5551234 3rd floor": ["0171 5551234"],
+        "room 47 tel 0800-7711": ["0800-7711"],
+        "please call us 0800-7712 or 0800-7713": ["0800-7712", "0800-7713"],
+        "see page 12 3456 there": [],
+    }
+    rows = spark.createDataFrame(list(enumerate([*known, *others])), "doc_id long, text string")
+    found = {r["text"]: [r["text"][s["start"] : s["end"]] for s in r["found"]] for r in private_data.find_private_data(rows).join(rows, "doc_id").collect()}
+    assert found == dict.fromkeys(known, []) | others
+
+
 def test_transfers_level_the_shards_and_move_the_smallest_rows():
     blocks = [reshard.Block(0, 6, 60), reshard.Block(0, 4, 4000), reshard.Block(1, 2, 50), reshard.Block(7, 1, 9)]
     transfers = reshard.plan_transfers(blocks, 3)
