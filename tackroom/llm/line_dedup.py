@@ -89,13 +89,16 @@ class LineRuns:
         self.levels.clear()
 
 
-def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches: int = 4) -> DataFrame:
+def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches: int = 4, keep_runs: bool = True) -> DataFrame:
     """(doc_id, line positions from 0 that an earlier document already holds).
 
     Documents are taken in batches of ascending doc_id, so the smallest doc_id holding
     a line keeps it, with every repeat of the line inside that document. Only lines
     whose key has at least `min_chars` code points count. Documents without a doc_id
     take no part. Documents without repeated lines have no row.
+
+    `runs` can be used again for a later delivery, whose documents then count as later than
+    all of these. Without `keep_runs` the last batch is not added to them.
     """
     scratch = Scratch(docs.sparkSession)
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -121,7 +124,7 @@ def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches
         own = lines.where(F.col("batch") == k)
         holders = own.groupBy(*HASH).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         marked = scratch.store(runs.mark(holders), f"batch-{k}")
-        if k < batches - 1:
+        if keep_runs or k < batches - 1:
             runs.add(marked.where(~F.col("seen")))
         again = marked.where(F.col("seen") | (F.col("first_doc") < F.col("last_doc")))
         found.append(
@@ -145,7 +148,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     every size.
     """
     runs = LineRuns(docs.sparkSession)
-    repeats = repeated_lines(docs, runs, min_chars, batches)
+    repeats = repeated_lines(docs, runs, min_chars, batches, keep_runs=False)
     runs.close()
     rows = docs.select(F.struct("*").alias("doc")).join(repeats.hint("merge"), F.col("doc.doc_id") == F.col("doc_id"), "left")
     rows = rows.select("doc", "repeats", text_lines(F.col("doc.text")).alias("lines"))

@@ -70,6 +70,14 @@ def test_runs_are_compacted_and_remember_every_batch(spark):
     runs.close()
 
 
+def test_a_later_delivery_repeats_lines_of_every_earlier_batch(spark):
+    runs = line_dedup.LineRuns(spark, buckets=2)
+    delivery = lambda first: spark.createDataFrame([(first + k, f"the same line number {k}") for k in range(8)], "doc_id long, text string")
+    assert line_dedup.repeated_lines(delivery(0), runs).count() == 0
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(delivery(100), runs).collect()} == set(range(100, 108))
+    runs.close()
+
+
 def test_fingerprint_follows_its_definition():
     for text in ["", None, "one", "one two", "One TWO\tthree\x0bfour  five É x", "a b c " * 50]:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
