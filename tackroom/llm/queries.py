@@ -59,19 +59,19 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt from their present files to 40 shards with equal row counts."""
     docs = _table(spark, tables_dir, "documents")
-    located = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"))
+    located = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     # One row per file; its number is the shard that its rows are in now.
     files = [r["file"] for r in located.select("file").distinct().orderBy("file").collect()]
     numbers = spark.createDataFrame([(f, k) for k, f in enumerate(files)], "file string, old_shard int")
-    dealt, listed = reshard.rewrite_shards(located.join(F.broadcast(numbers), "file").drop("file"), SHARDS)
+    dealt, listed = reshard.rewrite_shards(located.join(F.broadcast(numbers), "file").drop("file"), SHARDS, row="row")
     described = dealt.select(
         "doc_id",
         reshard.row_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        "shard",
+        "shard", "old_shard", "row",
     )
-    return described.join(listed, ["doc_id", "shard"]).select(
+    return described.join(listed.select("old_shard", "row", "slot"), ["old_shard", "row"]).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -159,19 +159,31 @@ def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
     ).drop("local", "offset", "part")
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard") -> tuple[DataFrame, list[Transfer]]:
+def _ties(row: str | None) -> dict[str, Column]:
+    """What orders rows of one size: their number if there is one, else the doc_id and a hash of the text."""
+    return {"row": F.col(row)} if row else {"doc_id": F.col("doc_id"), "tie": F.xxhash64("text")}
+
+
+def assign_shards(
+    docs: DataFrame, shards: int = 40, old_shard: str = "old_shard", row: str | None = None
+) -> tuple[DataFrame, list[Transfer]]:
     """Where every row goes, and the transfers behind it.
 
-    `old_shard` names the column with the number of the shard that holds a row now. Returned
-    columns: doc_id, old_shard, shard, slot; size and tie, by which, with the doc_id, rows are
-    ordered within their old shard; and first, true for the first row of each transfer. Each
-    shard's slots are gapless from 0. Repeated rows each get a slot of their own; rows with a
-    null text count 16 bytes.
+    `old_shard` names the column with the number of the shard that holds a row now, `row` one
+    that numbers the rows of each old shard, if there is one. Returned columns: doc_id,
+    old_shard, shard, slot; size and row (without row numbers: size, doc_id and tie), by which
+    rows are ordered within their old shard; and first, true for the first row of each
+    transfer. Each shard's slots are gapless from 0. Repeated rows each get a slot of their
+    own; rows with a null text count 16 bytes.
     """
+    ties = _ties(row)
     spark = docs.sparkSession
     scratch = Scratch(spark)
     rows = scratch.store(
-        docs.select("doc_id", F.col(old_shard).cast("int").alias("old_shard"), row_size(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")),
+        docs.select(
+            F.col(old_shard).cast("int").alias("old_shard"), row_size(F.col("text")).alias("size"),
+            *[c.alias(name) for name, c in ({"doc_id": F.col("doc_id")} | ties).items()],
+        ),
         "rows",
     )
     # One row per shard and power of two, at most some forty; one for each shard that is emptied.
@@ -181,11 +193,11 @@ def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard
     transfers = plan_transfers(blocks, shards)
     plan = spark.createDataFrame(transfers, "shard int, begin long, end long, to int, slot long")
     own = plan.groupBy(F.col("shard").alias("old_shard")).agg(F.collect_list(F.struct("begin", "end", "to", "slot")).alias("moves"))
-    placed = _numbered(rows, ["size", "doc_id", "tie"], scratch).join(F.broadcast(own), "old_shard")
+    placed = _numbered(rows, ["size", *ties], scratch).join(F.broadcast(own), "old_shard")
     move = F.filter("moves", lambda m: (m["begin"] <= F.col("place")) & (F.col("place") < m["end"]))[0]
     assigned = placed.withColumn("move", move).select(
         "doc_id", "old_shard", F.col("move.to").alias("shard"), (F.col("move.slot") + F.col("place") - F.col("move.begin")).alias("slot"),
-        "size", "tie", (F.col("place") == F.col("move.begin")).alias("first"),
+        "size", *[name for name in ties if name != "doc_id"], (F.col("place") == F.col("move.begin")).alias("first"),
     )
     stored = scratch.store(assigned, "assigned")
     scratch.drop("rows", "ranged")
@@ -193,22 +205,25 @@ def assign_shards(docs: DataFrame, shards: int = 40, old_shard: str = "old_shard
 
 
 def rewrite_shards(
-    docs: DataFrame, shards: int = 40, old_shard: str = "old_shard", rows_per_file: int = 100_000
+    docs: DataFrame, shards: int = 40, old_shard: str = "old_shard", rows_per_file: int = 100_000, row: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """`docs` dealt anew, read back from the rewritten files with the column shard; and the
-    list of all rows (doc_id, shard, slot).
+    list of all rows (doc_id, shard, slot; with `row` also old_shard and row).
 
-    doc_id must be unique. Shards that neither gain nor lose rows are not written again but
+    `row` names a column that numbers the rows of each old shard, the same at every reading.
+    Rows are then told apart by it, so a doc_id can be null or repeated; without it, doc_id
+    must be unique. Shards that neither gain nor lose rows are not written again but
     read where they are. A large shard is written in several files of about `rows_per_file`
     rows, each by one task. Rows find their new shard by comparing themselves with the first
     row of each transfer, so texts are moved once, to the task that writes them.
     """
     spark = docs.sparkSession
-    assigned, transfers = assign_shards(docs, shards, old_shard)
-    border = F.struct(F.struct("size", "doc_id", "tie").alias("row"), "shard")
+    assigned, transfers = assign_shards(docs, shards, old_shard, row)
+    ties = _ties(row)
+    border = F.struct(F.struct("size", *ties).alias("row"), "shard")
     borders = assigned.where("first").groupBy("old_shard").agg(F.collect_list(border).alias("_borders"))
-    row = F.struct(row_size(F.col("text")).alias("size"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("tie"))
-    passed = F.filter("_borders", lambda b: b["row"] <= row)
+    own = F.struct(row_size(F.col("text")).alias("size"), *[c.alias(name) for name, c in ties.items()])
+    passed = F.filter("_borders", lambda b: b["row"] <= own)
     # One short list per old shard: there are about as many transfers as shards.
     dealt = docs.drop("shard").join(F.broadcast(borders.withColumnRenamed("old_shard", "_old")), F.col(old_shard) == F.col("_old"))
     dealt = dealt.withColumn("shard", F.array_max(passed)["shard"]).drop("_borders", "_old")
@@ -217,9 +232,9 @@ def rewrite_shards(
     path = scratch_path(spark, "shards")
     changed = dealt.where(F.col("shard").isin(*touched)) if touched else dealt.limit(0)
     files = 1 + sum(t.end - t.begin for t in transfers) // (shards * rows_per_file)
-    changed.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(files))).write.partitionBy("shard").parquet(path)
+    changed.repartition("shard", F.pmod(F.xxhash64(row or "doc_id"), F.lit(files))).write.partitionBy("shard").parquet(path)
     written = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
     whole = set(range(shards)) - touched
     if whole:
         written = written.unionByName(dealt.where(F.col("shard").isin(*whole)))
-    return written, assigned.select("doc_id", "shard", "slot")
+    return written, assigned.select("doc_id", "shard", "slot", *(["old_shard", "row"] if row else []))

@@ -5,6 +5,7 @@ Personal data, benchmark items and pages in these tests are made up.
 
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 from random import Random
 
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tackroom.llm import bpe, decontaminate, packing, page_text, private_data, quality, reshard
+from tackroom.llm import bpe, decontaminate, packing, page_text, private_data, quality, queries, reshard
 from tackroom.llm.labelled_pages import labelled_pages
 from tackroom.llm.text import running
 
@@ -127,6 +128,17 @@ def test_untouched_shards_stay_when_others_are_emptied(spark):
     assert Counter(r["shard"] for r in texts.collect()) == Counter(r["shard"] for r in listed.collect()) == {0: 5, 1: 5}
 
 
+def test_rows_with_missing_or_repeated_ids_keep_their_slots(spark, scratch):
+    docs = [(None, "no id"), (None, None), (7, "twice"), (7, "other")] * 3 + [(7, "twice")] * 100 + [(k, "x" * k) for k in range(100, 130)]
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    dealt = queries.balanced_shards(spark, scratch).collect()
+    assert Counter((r["doc_id"], r["text_crc32"]) for r in dealt) == Counter((i, zlib.crc32((t or "").encode())) for i, t in docs)
+    slots = defaultdict(list)
+    for r in dealt:
+        slots[r["shard"]].append(r["slot"])
+    assert len(slots) == 40 and all(sorted(s) == list(range(len(s))) and len(s) in (3, 4) for s in slots.values())
+
+
 def test_word_bpe_equals_the_tokenizers_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
