@@ -55,6 +55,17 @@ def test_benchmark_windows_are_found_wherever_they_occur(spark):
     assert decontaminate.drop_contaminated(rows, bench.limit(0)).count() == len(docs)
 
 
+def test_benchmark_text_is_found_without_a_doc_id(spark):
+    docs = spark.createDataFrame([(None, "see: a short item"), (None, "clean"), (None, None), (1, "a short item"), (2, "clean")], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, "short item")], "item_id long, text string")
+    found = decontaminate.contamination(docs, bench).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["n_hit"], r["contaminated"]) for r in found) == Counter(
+        [(None, 4, 2, True), (None, 1, 0, False), (None, 0, 0, False), (1, 3, 2, True), (2, 1, 0, False)]
+    )
+    kept = decontaminate.drop_contaminated(docs, bench).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, "clean"), (None, None), (2, "clean")])
+
+
 def test_words_of_a_phrase_are_found_close_together(spark):
     docs = spark.createDataFrame([(1, "red saddle with a brass buckle"), (2, "buckle " + "x " * 30 + "brass"), (3, "brass big old buckle")], "doc_id long, text string")
     phrases = spark.createDataFrame([(7, "brass buckle")], "item_id long, text string")
