@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tackroom.llm import bpe, decontaminate, line_dedup, packing, page_text, private_data, quality, reshard, simhash, vectors
+from tackroom.llm import (
+    bpe, decontaminate, licenses, line_dedup, packing, page_text, private_data, quality, reshard, simhash, vectors, whitening,
+)
 from tackroom.llm.labelled_pages import labelled_pages
+from tackroom.llm.license_templates import NAMES
 from tackroom.llm.text import sha256
 from tackroom.sources.lake import table_path
 
@@ -118,3 +121,39 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 3 bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and the share of its words that do so."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"))
+    names = F.filter("licenses.places", lambda p: p["template"].isin(list(NAMES)))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, licenses.label))), ",")
+    return found.select("doc_id", "licenses.*", names.alias("names")).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        labels("names").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.col("n_covered") / F.nullif("n_words", F.lit(0)), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its first 16 principal components, each scaled to variance 1."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    white = whitening.whiten(vectors, model).select("vec_id", "white.deviation", F.posexplode("white.coordinates").alias("place", "whitened"))
+    return white.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
