@@ -214,39 +214,6 @@ def channel_type_margin(fct: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     )
 
 
-def stockout_days(fct_inventory: DataFrame) -> DataFrame:
-    """Per sku: days counted, days out of stock, days below reorder point and the longest
-    run of out-of-stock counts on consecutive days.
-
-    Runs use the gaps-and-islands rule: out-of-stock days d1 < d2 < ... of a sku
-    belong to one run exactly when d - (their position among the sku's out days) is
-    constant, because each sku has at most one count per day. The window is per sku
-    and bounded by the number of calendar days, never by the data volume.
-    """
-    out = F.coalesce(F.col("on_hand_units") <= 0, F.lit(False))
-    counts = fct_inventory.groupBy("sku").agg(
-        F.min("snapshot_date").alias("first_day"),
-        F.max("snapshot_date").alias("last_day"),
-        F.count(F.lit(1)).alias("days_counted"),
-        F.count_if(out).alias("days_out"),
-        F.count_if(F.col("below_reorder_point")).alias("days_below"),
-    )
-    # Out days with their position; a NULL count is not out, and in the day order it
-    # sits between out days, so it breaks their consecutive dates.
-    pos = F.row_number().over(Window.partitionBy("sku").orderBy("snapshot_date"))
-    out_days = fct_inventory.filter(out).select("sku", "snapshot_date").withColumn("_pos", pos)
-    runs = (
-        out_days.groupBy("sku", F.date_sub("snapshot_date", F.col("_pos")).alias("_island"))
-        .agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy("sku")
-        .agg(F.max("_len").alias("longest_out_run"))
-    )
-    return counts.join(runs, "sku", "left").select(
-        "sku", "first_day", "last_day", "days_counted", "days_out", "days_below",
-        F.coalesce("longest_out_run", F.lit(0)).cast("bigint").alias("longest_out_run"),
-    )
-
-
 def sku_abc_classes(products: DataFrame, fct: DataFrame) -> DataFrame:
     """Class A, B or C by cumulative share of gross revenue (A below 80% before the sku,
     B below 95%, else C); ranks by revenue descending, ties by sku."""

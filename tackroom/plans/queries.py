@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tackroom.operators import approx, audits, baskets, billing, defects, forecast, purchasing, reports, restatement
+from tackroom.operators import (
+    approx, audits, baskets, billing, categories, defects, forecast, purchasing, reports, restatement, stock, twins,
+)
 from tackroom.plans import incremental, refresh, reprocess
 from tackroom.plans.refresh import write_quarantine
 from tackroom.plans.warehouse import Warehouse
@@ -22,7 +24,7 @@ from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.exports import read_exports
 from tackroom.sources.lake import materialize, new_path, table_path, write_layer
-from tackroom.streaming import clean_stream
+from tackroom.streaming import clean_stream, overdue
 from tackroom.streaming import marts as stream_marts
 
 
@@ -142,7 +144,36 @@ def channel_type_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.stockout_days(warehouse(spark, tables_dir).fct_inventory_snapshot)
+    return stock.stockout_days(warehouse(spark, tables_dir).fct_inventory_snapshot)
+
+
+def lost_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return stock.lost_sales(wh.fct_orders, wh.fct_inventory_snapshot, wh.settings)
+
+
+def stock_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    lines = wh.fct_orders.select("order_id", "sku", "quantity", "unit_price", "order_date")
+    return stock.stock_at_sale(materialize(lines, "sold_lines"), wh.fct_inventory_snapshot)
+
+
+def twin_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return twins.twin_products(warehouse(spark, tables_dir).dim_product)
+
+
+def conform_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension is written with the new categories; what changed is returned."""
+    products = warehouse(spark, tables_dir).dim_product
+    conformed = materialize(categories.conform_categories(products, category_list(spark, tables_dir)), "conformed")
+    corrected = products.drop("category").join(conformed.select("sku", F.col("new_category").alias("category")), "sku")
+    write_layer(corrected.select(*products.columns), new_path(spark, "conformed"), "dim_product")
+    return conformed
+
+
+def margin_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return categories.margin_hierarchy(wh.fct_orders, categories.conform_categories(wh.dim_product, category_list(spark, tables_dir)))
 
 
 def sku_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,3 +419,9 @@ def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_latest_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _stream(spark, tables_dir, ["inventory_snapshots"])
     return stream_marts.latest_inventory(spark, layout, warehouse(spark, tables_dir).dim_product)
+
+
+def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_path(spark, "overdue-orders")
+    overdue.watch_deliveries(spark, {e: table_path(tables_dir, f"{RAW_TABLE[e]}*.parquet") for e in overdue.EARLIEST}, root)
+    return overdue.write_overdue_orders(spark, root)

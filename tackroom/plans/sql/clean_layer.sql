@@ -210,3 +210,15 @@ gate AS (
            CAST(count(*) FILTER (WHERE violations > 0 AND severity = 'error') AS BIGINT) AS error_failures
     FROM all_checks
 ),
+conformed_products AS (
+    SELECT p.sku, p.category,
+           CASE WHEN p.category IN (SELECT category FROM category_list) THEN p.category
+                ELSE coalesce((SELECT min(c.category) FROM category_list c WHERE lower(trim(c.category, ' ')) = lower(trim(p.category, ' '))),
+                              (SELECT min(c.category) FROM category_list c WHERE lower(trim(c.product_line, ' ')) = lower(trim(p.product_line, ' '))))
+           END AS new_category,
+           CASE WHEN p.category IN (SELECT category FROM category_list) THEN 'kept'
+                WHEN lower(trim(p.category, ' ')) IN (SELECT lower(trim(category, ' ')) FROM category_list) THEN 'spelling'
+                WHEN lower(trim(p.product_line, ' ')) IN (SELECT lower(trim(product_line, ' ')) FROM category_list) THEN 'line'
+                ELSE 'none' END AS rule
+    FROM dim_product p
+),

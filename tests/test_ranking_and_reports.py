@@ -4,7 +4,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tackroom.operators import approx, forecast, reports
+from tackroom.operators import approx, forecast, reports, stock
 from tackroom.operators.ranking import rank_with_running_total
 from tackroom.plans import queries
 
@@ -27,7 +27,7 @@ def test_stockout_runs_brute_force(spark):
     counts = [0, 0, 3, -1, None, 0, 0, 0, 5, 0, None, 0]
     rows = [(d, "S", c, 2, c is not None and c <= 2) for d, c in zip(days, counts) if d.day != 10]
     fct = spark.createDataFrame(rows, "snapshot_date date, sku string, on_hand_units int, reorder_point int, below_reorder_point boolean")
-    r = reports.stockout_days(fct).first()
+    r = stock.stockout_days(fct).first()
     assert (r.days_counted, r.days_out, r.longest_out_run) == (11, 7, 3)
 
 
