@@ -5,10 +5,11 @@ rejected with one reason. Invalid rows take the first rule they fail; a valid
 row that loses to another valid row of its key is a 'duplicate'. So, per entity,
 rows in = rows out + rows rejected.
 
-Plan shape per entity: one scan of the raw table; a partial+final `min` aggregate
+Plan shape per entity: a partial+final `min` aggregate
 on the key picks winners (hot keys collapse map-side); duplicates are the valid
 rows whose row identity is not a winner's, found by an anti-join on that
-identity, which is unique and therefore never skewed.
+identity, which is unique and therefore never skewed. A job that needs both stores the
+parsed rows and the winners first (`Cleaned.stored`).
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from tackroom.functions.parse import (
 )
 from tackroom.operators.dedupe import keep_first
 from tackroom.sources.entities import ENTITY_COLUMNS, LINEAGE
+from tackroom.sources.lake import Scratch
 
 REJECT_REASON = "reject_reason"
 DUPLICATE = "duplicate"
@@ -186,6 +188,13 @@ class Cleaned:
         """The clean table."""
         return self.winners.drop(ROW_ID)
 
+    def stored(self, scratch: Scratch) -> "Cleaned":
+        """The same result with the parsed rows and the winners written once, so that the clean
+        table, the rejects and all counts read the raw table a single time."""
+        kept = Cleaned(self.rule, scratch.store(self.tagged, f"parsed-{self.entity}"))
+        kept.winners = scratch.store(kept.winners, f"winners-{self.entity}")
+        return kept
+
     @property
     def rejects(self) -> DataFrame:
         """Every raw row not kept, as landed, with its reject_reason."""

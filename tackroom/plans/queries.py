@@ -16,14 +16,14 @@ from tackroom.operators import (
 )
 from tackroom.plans import incremental, refresh, reprocess
 from tackroom.plans.refresh import write_quarantine
-from tackroom.plans.warehouse import Warehouse
+from tackroom.plans.warehouse import BASE_MODELS, MODELS, Warehouse
 from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
 from tackroom.quality.failures import failures
 from tackroom.sources import landing, publish
 from tackroom.sources.entities import ENTITIES, RAW_TABLE
 from tackroom.sources.exports import read_exports
-from tackroom.sources.lake import materialize, new_path, table_path, write_layer
+from tackroom.sources.lake import Scratch, materialize, new_path, table_path, write_layer
 from tackroom.streaming import clean_stream, overdue
 from tackroom.streaming import marts as stream_marts
 
@@ -337,7 +337,8 @@ def clean_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     tables = {e: wh.clean(e) for e in ENTITIES}
-    tables.update(wh.materialized())  # the marts then read the stored facts
+    built = wh.with_stored(BASE_MODELS)  # the marts then read the stored facts
+    tables.update({name: built.model(name) for name in MODELS})
     return publish.publish_tables(spark, tables, new_path(spark, "published"))
 
 
@@ -383,8 +384,9 @@ def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     root, repaired = new_path(spark, "lake"), new_path(spark, "repaired")
     for entity in reprocess.REPAIRS:
-        write_layer(wh.clean(entity), table_path(root, "clean"), entity)
-        write_layer(wh.cleaned[entity].rejects, table_path(root, "quarantine"), entity)
+        result = wh.cleaned[entity].stored(Scratch(spark))
+        write_layer(result.rows, table_path(root, "clean"), entity)
+        write_layer(result.rejects, table_path(root, "quarantine"), entity)
     return reprocess.reprocess_quarantine(spark, table_path(root, "clean"), table_path(root, "quarantine"), repaired)
 
 

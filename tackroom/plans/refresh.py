@@ -26,7 +26,7 @@ from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
 from tackroom.sources.entities import ENTITIES
 from tackroom.sources.landing import land_raw
-from tackroom.sources.lake import materialize, read_layer, table_path
+from tackroom.sources.lake import Scratch, materialize, read_layer, table_path
 from tackroom.sources.publish import publish_locations, write_run
 
 
@@ -49,28 +49,33 @@ def clean_conform(
 ) -> DataFrame:
     """Write the four clean tables and each entity's rejected raw rows with a reason.
 
-    Returns one row per entity: rows_in, rows_out and rows_rejected, counted from
-    the written tables, so rows_in = rows_out + rows_rejected is checked on storage.
+    Each raw table is read once. Returns one row per entity: rows_in, rows_out and
+    rows_rejected, counted from the written tables, so rows_in = rows_out + rows_rejected
+    is checked on storage.
     """
-    report = []
+    report, scratch = [], Scratch(spark)
     for entity in ENTITIES:
-        result = clean(raw[entity], entity)
+        result = clean(raw[entity], entity).stored(scratch)
         result.rows.write.mode("overwrite").parquet(table_path(clean_root, entity))
         result.rejects.write.mode("overwrite").parquet(table_path(quarantine_root, entity))
-        rows_in = raw[entity].count()
+        rows_in = result.tagged.count()
         rows_out = read_layer(spark, clean_root, entity).count()
         rejected = read_layer(spark, quarantine_root, entity).count()
         if rows_in != rows_out + rejected:
             raise RuntimeError(f"{entity}: {rows_in} rows in, {rows_out} kept and {rejected} rejected")
         report.append((entity, rows_in, rows_out, rejected))
+        scratch.drop(f"parsed-{entity}", f"winners-{entity}")
     return spark.createDataFrame(report, "entity string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
 def write_quarantine(result: Cleaned, path: str) -> DataFrame:
     """Write an entity's rejected raw rows with their reasons; return the written rows
     counted by reason: entity, reject_reason, rejected_rows."""
-    result.rejects.write.mode("overwrite").parquet(path)
-    written = result.tagged.sparkSession.read.parquet(path)
+    spark = result.tagged.sparkSession
+    scratch = Scratch(spark)
+    result.stored(scratch).rejects.write.mode("overwrite").parquet(path)
+    scratch.drop(f"parsed-{result.entity}", f"winners-{result.entity}")
+    written = spark.read.parquet(path)
     counts = written.groupBy(REJECT_REASON).agg(F.count(F.lit(1)).alias("rejected_rows"))
     return counts.select(F.lit(result.entity).alias("entity"), REJECT_REASON, "rejected_rows")
 

@@ -109,7 +109,6 @@ class Warehouse:
         stored = self._stored("fct_orders")
         if stored is not None:
             return stored
-        # Choosing the product join strategy counts the products, so the plan is built once.
         if "_fct_orders" not in self.__dict__:
             self._fct_orders = model.fct_orders(self.clean_order_items, self.clean_orders, self.dim_product, self.settings)
         return self._fct_orders
@@ -160,12 +159,11 @@ class Warehouse:
         return stored
 
     def materialized(self, names: tuple[str, ...] = MODELS) -> dict[str, DataFrame]:
-        """The named models, each computed once and checkpointed.
+        """The named models, each computed and written once.
 
-        Checks and reports that read the same model many times then reuse the
-        stored dimension and facts instead of recomputing the cleaning and joins
-        each time; storing also cuts the lineage, so a lost executor reruns only
-        reads.
+        Checks and reports that read a model many times then only reread files. The channel
+        dimension is a handful of literal rows and needs no storing.
         """
         built = self.with_stored(BASE_MODELS)
-        return {name: built.model(name) for name in names}
+        as_is = (*BASE_MODELS, "dim_channel")
+        return {name: built.model(name) if name in as_is else materialize(built.model(name), name) for name in names}

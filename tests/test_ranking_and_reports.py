@@ -64,3 +64,12 @@ def test_forecast_brute_force(spark, data_dir):
         assert abs(r.forecast_units_28d - round(rate * 28, 1)) < 0.051
         if v.on_hand_units is None or rate == 0:
             assert r.days_until_stockout is None
+
+
+def test_reorder_policy_has_floors(spark):
+    """60 days of calendar and 21 of lead time; at least 5 and 20 units, also for unsold products."""
+    calendar = spark.range(60)
+    products = spark.createDataFrame([("slow",), ("fast",), ("unsold",), ("edge",)], "sku string")
+    fct = spark.createDataFrame([("slow", 3), ("fast", 100), ("fast", 20), ("edge", 20), ("unknown", 9)], "sku string, quantity int")
+    got = {r.sku: tuple(r)[1:] for r in reports.reorder_policy(products, fct, calendar).collect()}
+    assert got == {"slow": (3, 0.05, 5, 20), "fast": (120, 2.0, 42, 126), "unsold": (0, 0.0, 5, 20), "edge": (20, 20 / 60, 7, 21)}

@@ -104,3 +104,48 @@ def test_load_source_by_name(spark, scratch):
         load_source(spark, "ftp", directory=scratch)
     with pytest.raises(ValueError):
         load_source(spark, "tables", tables={"products": typed})
+
+
+def test_names_move_together_or_not_at_all(spark, scratch, monkeypatch):
+    from tackroom.sources import publish
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS together")
+    read = lambda: [[tuple(r) for r in spark.table(f"together.{name}").collect()] for name in ("boxes", "rods")]
+    one, two = spark.createDataFrame([(1, "x")], "n int, kind string"), spark.createDataFrame([(2.5,)], "n double")
+    publish_tables(spark, {"boxes": one, "rods": one}, os.path.join(scratch, "one"), "together")
+
+    prepare, seen = publish.prepare_table, []
+
+    def stop_at_second(spark, name, *rest):
+        seen.append(name)
+        if len(seen) == 2:
+            raise KeyboardInterrupt
+        prepare(spark, name, *rest)
+
+    monkeypatch.setattr(publish, "prepare_table", stop_at_second)
+    try:
+        publish_tables(spark, {"boxes": one.limit(0), "rods": one.limit(0)}, os.path.join(scratch, "two"), "together")
+    except KeyboardInterrupt:
+        pass
+    assert seen == ["boxes", "rods"] and read() == [[(1, "x")], [(1, "x")]]
+
+    monkeypatch.setattr(publish, "prepare_table", prepare)
+    publish_tables(spark, {"boxes": two}, os.path.join(scratch, "three"), "together")
+    assert read() == [[(2.5,)], [(1, "x")]]
+
+
+def test_clean_conform_reads_each_raw_row_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tackroom.plans.refresh import clean_conform
+
+    read = spark.sparkContext.accumulator(0)
+
+    def note(_):
+        read.add(1)
+        return True
+
+    raw = {e: df.where(F.udf(note, "boolean")(df[df.columns[0]])) for e, df in worked_case(spark).items()}
+    report = {r.entity: tuple(r)[1:] for r in clean_conform(spark, raw, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")).collect()}
+    assert report == {"products": (6, 5, 1), "orders": (5, 4, 1), "order_items": (11, 8, 3), "inventory_snapshots": (5, 5, 0)}
+    assert read.value == 6 + 5 + 11 + 5
