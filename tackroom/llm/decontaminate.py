@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tackroom.llm.text import ascii_lower
+from tackroom.llm.text import ascii_lower, row_key
 from tackroom.sources.lake import Scratch
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -159,25 +159,20 @@ def proximity_matches(docs: DataFrame, phrases: DataFrame, slack: int = 5) -> Da
     return postings.where(F.size(F.array_except("item_words", near)) == 0).select("doc_id", "item_id", "position")
 
 
-def _row_key() -> Column:
-    """The doc_id, or for a document without one the digest of its text: equal texts match the same."""
-    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("digest"))
-
-
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit (words inside a matched window), items
     (the item_ids matched, sorted as strings) and contaminated.
 
-    A null text has no words.
+    A null text has no words. Each row is judged by its own text, also when rows share a doc_id.
     """
-    matches = phrase_matches(docs.select(_row_key().alias("doc_id"), "text"), items, window).withColumnRenamed("doc_id", "key")
+    matches = phrase_matches(docs.select(row_key().alias("doc_id"), "text"), items, window).withColumnRenamed("doc_id", "key")
     stretches = matches.groupBy("key", "first_word", "last_word").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     places = F.flatten(F.collect_list(F.sequence("first_word", "last_word")))
     hits = stretches.groupBy("key").agg(
         F.size(F.array_distinct(places)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    counted = docs.select("doc_id", _row_key().alias("key"), count_words(F.col("text")).alias("n_words"))
+    counted = docs.select("doc_id", row_key().alias("key"), count_words(F.col("text")).alias("n_words"))
     return counted.join(hits, "key", "left").select(
         "doc_id",
         "n_words",
@@ -189,5 +184,5 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
-    matched = phrase_matches(docs.select(_row_key().alias("doc_id"), "text"), items, window).select(F.col("doc_id").alias("_matched")).distinct()
-    return docs.join(matched.hint("merge"), _row_key() == F.col("_matched"), "left_anti").select(*docs.columns)
+    matched = phrase_matches(docs.select(row_key().alias("doc_id"), "text"), items, window).select(F.col("doc_id").alias("_matched")).distinct()
+    return docs.join(matched.hint("merge"), row_key() == F.col("_matched"), "left_anti").select(*docs.columns)

@@ -90,18 +90,19 @@ class LineRuns:
 
 
 def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches: int = 4, keep_runs: bool = True) -> DataFrame:
-    """(doc_id, line positions from 0 that an earlier document already holds).
+    """(doc_id, text_hash, line positions from 0 that an earlier document already holds).
 
     Documents are taken in batches of ascending doc_id, so the smallest doc_id holding
     a line keeps it, with every repeat of the line inside that document. Only lines
     whose key has at least `min_chars` code points count. Documents without a doc_id
-    take no part. Documents without repeated lines have no row.
+    take no part. Documents without repeated lines have no row. Rows that share a doc_id count as
+    one document for this, but each has its own positions: `text_hash` tells their texts apart.
 
     `runs` can be used again for a later delivery, whose documents then count as later than
     all of these. Without `keep_runs` the last batch is not added to them.
     """
     scratch = Scratch(docs.sparkSession)
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.col("doc_id").isNotNull())
     shares = [k / batches for k in range(1, batches)]
     cuts = docs.agg(F.percentile_approx("doc_id", shares, 10_000).alias("cuts")).first()["cuts"] or []
     batch = F.lit(0)
@@ -109,13 +110,13 @@ def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches
         batch = batch + F.when(F.col("doc_id") > cut, 1).otherwise(0)
 
     keys = (
-        docs.select("doc_id", batch.alias("batch"), F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
-        .select("doc_id", "batch", "line_no", line_key(F.col("line")).alias("key"))
+        docs.select("doc_id", "text_hash", batch.alias("batch"), F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
+        .select("doc_id", "text_hash", "batch", "line_no", line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_chars)
     )
     # Two hashes make 128 bits, enough to tell apart the lines of any corpus.
     lines = scratch.store(
-        keys.select("doc_id", "batch", "line_no", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("line"), "key").alias("h2")),
+        keys.select("doc_id", "text_hash", "batch", "line_no", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("line"), "key").alias("h2")),
         "line-hashes",
     )
 
@@ -128,12 +129,12 @@ def repeated_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10, batches
             runs.add(marked.where(~F.col("seen")))
         again = marked.where(F.col("seen") | (F.col("first_doc") < F.col("last_doc")))
         found.append(
-            own.join(again, HASH).where(F.col("seen") | (F.col("doc_id") > F.col("first_doc"))).select("doc_id", "line_no")
+            own.join(again, HASH).where(F.col("seen") | (F.col("doc_id") > F.col("first_doc"))).select("doc_id", "text_hash", "line_no")
         )
     repeats = found[0]
     for more in found[1:]:
         repeats = repeats.unionByName(more)
-    repeats = scratch.store(repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeats")), "repeated-lines")
+    repeats = scratch.store(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("repeats")), "repeated-lines")
     scratch.drop("line-hashes", *[f"batch-{k}" for k in range(batches)])
     return repeats
 
@@ -148,9 +149,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     every size.
     """
     runs = LineRuns(docs.sparkSession)
-    repeats = repeated_lines(docs, runs, min_chars, batches, keep_runs=False)
-    runs.close()
-    rows = docs.select(F.struct("*").alias("doc")).join(repeats.hint("merge"), F.col("doc.doc_id") == F.col("doc_id"), "left")
+    try:
+        repeats = repeated_lines(docs, runs, min_chars, batches, keep_runs=False)
+    finally:
+        runs.close()
+    own = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own_hash"))
+    same = (F.col("doc.doc_id") == F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
+    rows = own.join(repeats.hint("merge"), same, "left")
     rows = rows.select("doc", "repeats", text_lines(F.col("doc.text")).alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("repeats"))
     text = F.when(F.col("repeats").isNull(), F.coalesce("doc.text", F.lit(""))).otherwise(

@@ -61,9 +61,10 @@ class Page:
 
 def parse(source: str) -> Page:
     """Elements and texts of a page. Missing end tags are filled in where HTML allows them to
-    be left out; end tags without a start are ignored."""
+    be left out; end tags without a start are ignored, and so is a tag that the page cuts off."""
     page, path, block, at = Page(), [0], 0, 0
-    for m in MARKUP.finditer(source):
+    # With a last '>' every tag ends somewhere, so none is searched for in vain.
+    for m in MARKUP.finditer(source + ">"):
         if m.start() > at:
             page.texts.append(Text(path[-1], block, source[at : m.start()]))
         at = m.end()

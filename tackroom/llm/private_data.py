@@ -4,9 +4,9 @@ Emails, IP addresses, card and phone numbers of a known form are found by patter
 checked (parts of an address, the check digit of a card). They are the seeds of a
 bootstrap: the words before a seed make a lexical pattern, and every number-like token
 of the corpus is an instance that stands behind some pattern. Patterns and instances
-form a graph. In each round a pattern is scored by how many of its instances are
-trusted, and an instance by the patterns it stands behind. Patterns that end up with a
-high score point out identifiers of no known form.
+form a graph. In each round a pattern is scored by how many of its instances are known, and
+instances become known through the trusted patterns they stand behind. Patterns that end up
+with a high score point out identifiers of no known form.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tackroom.llm.text import running
+from tackroom.llm.text import row_key, running
 from tackroom.sources.lake import Scratch
 
 # Possessive quantifiers match the same as greedy ones here, in time linear in the text.
@@ -85,7 +85,7 @@ def _context(before: Column) -> Column:
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, seeds, tokens): entities of a known form, and all tokens with a digit that touch none, each as
+    """(doc_id, key, seeds, tokens): entities of a known form, and all tokens with a digit that touch none, each as
     array<struct<kind, start, end, value, context>>."""
     text = F.col("text")
 
@@ -103,8 +103,8 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     for kind, pattern in PATTERNS.items():
         found = described(kind, F.filter(_matches(text, pattern), lambda m: _valid(kind, m["value"])))
         seeds.append(F.when(text.contains(MARKS[kind]), found).otherwise(none) if kind in MARKS else found)
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.concat(*seeds).alias("seeds"), described("token", _matches(text, TOKEN)).alias("tokens")
+    return docs.select("doc_id", row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", "key", F.concat(*seeds).alias("seeds"), described("token", _matches(text, TOKEN)).alias("tokens")
     ).withColumn("tokens", apart(F.col("tokens"), F.col("seeds")))
 
 
@@ -134,50 +134,54 @@ def apart(tokens: Column, seeds: Column) -> Column:
     return F.when(F.size(seeds) == 0, tokens).otherwise(free)
 
 
-def trusted_contexts(graph: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.9) -> DataFrame:
+def trusted_contexts(graph: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.67) -> DataFrame:
     """(context, kind) of the lexical patterns behind which personal data is to be expected.
 
     `graph` has one row per pattern and instance: context, value and kind, the kind being
-    null for tokens of no known form. A pattern's score for a kind is the mean trust in its
-    instances; an instance of a known form is trusted fully, any other as much as the best
-    pattern before it. A pattern needs `min_seeds` different seeds to count at all.
+    null for tokens of no known form. A pattern's score for a kind is the share of its instances
+    that are known to be of that kind: by their form, or because they also stand behind another
+    trusted pattern. So no pattern vouches for itself, however many rounds there are, while what
+    one pattern finds can bring others to light. A pattern needs `min_seeds` known instances and
+    a score of `min_score`. It stays trusted once it is.
     """
     scratch = Scratch(graph.sparkSession)
-    kinds = graph.where(F.col("kind").isNotNull()).groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-    kinds = kinds.where(F.col("seeds") >= min_seeds).select("context", F.col("kind").alias("of"))
-    edges = scratch.store(graph.join(kinds, "context"), "pattern-graph")
-    trust = F.when(F.col("kind") == F.col("of"), 1.0).otherwise(0.0)
-    scores = edges.groupBy("context", "of").agg(F.avg(trust).alias("score"))
-    for number in range(rounds - 1):
-        scores = scratch.store(scores, f"pattern-scores-{number}")
-        scored = edges.join(scores, ["context", "of"])
-        instances = scored.groupBy("value", "of").agg(F.max("score").alias("best"))
-        learnt = F.when(F.col("kind").isNull(), F.col("best")).otherwise(trust)
-        scores = edges.join(instances, ["value", "of"]).groupBy("context", "of").agg(F.avg(learnt).alias("score"))
-    return scores.where(F.col("score") >= min_score).select("context", F.col("of").alias("kind"))
-
-
-def find_private_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.9, min_digits: int = 4) -> DataFrame:
+    graph = scratch.store(graph, "pattern-graph")
+    sizes = graph.groupBy("context").agg(F.count(F.lit(1)).alias("instances"))
+    by_form = graph.where("kind IS NOT NULL").select("context", F.col("kind").alias("of"))
+    others = graph.where("kind IS NULL").select("context", "value")
+    known, trusted = by_form, None
+    for number in range(rounds):
+        counted = known.groupBy("context", "of").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= min_seeds)
+        trusted = counted.join(sizes, "context").where(F.col("known") >= min_score * F.col("instances")).select("context", "of")
+        trusted = scratch.store(trusted, f"patterns-{number}")
+        # With its first and last trusted pattern, it is plain whether a value has another one.
+        vouched = others.join(trusted, "context").groupBy("value", "of").agg(F.min("context").alias("first"), F.max("context").alias("last"))
+        elsewhere = (F.col("first") != F.col("context")) | (F.col("last") != F.col("context"))
+        known = by_form.unionByName(others.join(vouched, "value").where(elsewhere).select("context", "of"))
+    return trusted.select("context", F.col("of").alias("kind"))
+
+
+def find_private_data(docs: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.67, min_digits: int = 4) -> DataFrame:
     """(doc_id, seeds, found), both array<struct<kind, start, end>> in order of start.
 
     `seeds` are the entities of a known form: per kind, matches do not overlap, and one that
     fails its check is passed over. `found` are tokens with at least `min_digits` digits that
     stand behind a trusted pattern and touch no seed. Places count code points from 0, ends
-    are exclusive. A null text is empty. Documents without a doc_id are scanned, but found
-    tokens are not added to them.
+    are exclusive. A null text is empty. Rows that share a doc_id or have none each keep to their
+    own text.
     """
     scratch = Scratch(docs.sparkSession)
     scanned = scratch.store(scan_documents(docs), "scanned")
     seeds = scanned.select(F.inline("seeds"))
-    tokens = scanned.select("doc_id", F.inline("tokens")).where(F.col("context").isNotNull())
+    tokens = scanned.select("key", F.inline("tokens")).where(F.col("context").isNotNull())
     graph = seeds.where(F.col("context").isNotNull()).select("context", "value", "kind").distinct().unionByName(
         tokens.select("context", "value", F.lit(None).cast("string").alias("kind")).distinct()
     )
     patterns = trusted_contexts(graph, rounds, min_seeds, min_score)
     likely = tokens.where(F.length(_digits(F.col("value"))) >= min_digits).drop("kind").join(patterns, "context")
-    found = likely.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("found"))
+    found = likely.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("found"))
     ordered = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return scanned.select("doc_id", "seeds").join(found, "doc_id", "left").select(
+    return scanned.select("doc_id", "key", "seeds").join(found, "key", "left").select(
         "doc_id",
         ordered(F.array_sort(F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))).alias("seeds"),
         F.coalesce(ordered(F.col("found")), F.array().cast(SPAN)).alias("found"),

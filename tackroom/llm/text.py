@@ -27,6 +27,12 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def row_key() -> Column:
+    """What tells the rows of a table of documents apart: doc_id and text. Rows that agree in both
+    are copies, and whatever holds for one holds for the other. Compares equal for missing ids."""
+    return F.struct("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("text"), "text").alias("h2"))
+
+
 def running(items: Column, first: Column, out: str, step: Callable[[Column, Column], tuple[Column, Column]], block: int = 256) -> Column:
     """An array with what `step` makes of each item in turn.
 

@@ -5,15 +5,17 @@ Personal data, benchmark items and pages in these tests are made up.
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tackroom.llm import bpe, decontaminate, packing, page_text, private_data, quality, queries, reshard
+from tackroom.llm import bpe, decontaminate, line_dedup, packing, page_text, private_data, quality, queries, reshard
 from tackroom.llm.labelled_pages import labelled_pages
 from tackroom.llm.text import running
 
@@ -236,3 +238,41 @@ def test_emptied_shards_are_spread_evenly():
     got = [sum(t.end - t.begin for t in transfers if t.to == j) for j in range(7)]
     assert sum(got) == sum(b.rows for b in blocks) and max(got) - min(got) <= 1
     assert all(any(t.shard == t.to == j and t.end - t.begin == blocks[j].rows for t in transfers) for j in range(7))
+
+
+def test_rows_that_share_an_id_keep_to_their_own_text(spark):
+    """Made-up documents: different texts under id 2, exact copies under id 4 and two without an id."""
+    shared, own = "a line that many documents hold", "a unique opening line"
+    phrase = "one two three four five six seven eight nine ten"
+    docs = [(1, shared), (2, f"{shared}\nmore"), (2, f"{own}\nmore"), (4, f"{own}\n{phrase}"), (4, f"{own}\n{phrase}"), (None, phrase), (None, own)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = Counter(map(tuple, line_dedup.drop_repeated_lines(rows, counts=False).collect()))
+    assert kept == Counter([(1, shared), (2, "more"), (2, f"{own}\nmore"), (4, phrase), (4, phrase), (None, phrase), (None, own)])
+    bench = spark.createDataFrame([("b", phrase)], "item_id string, text string")
+    assert Counter(map(tuple, decontaminate.drop_contaminated(rows, bench).collect())) == Counter([docs[0], docs[1], docs[2], docs[6]])
+    hits = Counter((r["doc_id"], r["n_hit"]) for r in decontaminate.contamination(rows, bench).collect())
+    assert hits == Counter([(1, 0), (2, 0), (2, 0), (4, 10), (4, 10), (None, 10), (None, 0)])
+
+    known = [(k, f"order {k} done, please call us +1 555 123 {4000 + k} today") for k in range(12)]
+    others = [(20, "please call us 0800-7712"), (20, "nothing to find here"), (None, "please call us 0800-7713"), (None, None)]
+    found = private_data.find_private_data(spark.createDataFrame(known + others, "doc_id long, text string"))
+    assert Counter((r["doc_id"], len(r["found"])) for r in found.collect() if r["doc_id"] in (20, None)) == Counter({(20, 1): 1, (20, 0): 1, (None, 1): 1, (None, 0): 1})
+
+
+def test_no_pattern_vouches_for_itself(spark):
+    """Six known numbers among eleven aren't enough in any number of rounds; what one pattern
+    finds brings another to light."""
+    mixed = [("see the", f"m{k}", "phone" if k < 6 else None) for k in range(11)]
+    good = [("call us", f"g{k}", "phone" if k < 13 else None) for k in range(18)]
+    induced = [("dial now", f"g{k}", None) for k in range(13, 18)] + [("dial now", "other", None)]
+    graph = spark.createDataFrame(mixed + good + induced, "context string, value string, kind string")
+    trusted = lambda rounds: {r["context"] for r in private_data.trusted_contexts(graph, rounds).collect()}
+    assert trusted(1) == {"call us"} and trusted(2) == trusted(6) == {"call us", "dial now"}
+
+
+@pytest.mark.parametrize("piece", ["<a", "<!", "</", '<a "', "<a b='", "<script"])
+def test_cut_off_tags_take_linear_time(piece):
+    start = time.process_time()
+    model = page_text.train(labelled_pages())
+    assert "<a" not in page_text.main_text("<article><p>A saddle that fits.</p></article>" + piece * 100_000, model)
+    assert time.process_time() - start < 10
