@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
+from tackroom.functions.money import div_half_up
 from tackroom.functions.parse import trim_spaces
+from tackroom.operators.ranking import rank_with_running_total
 from tackroom.operators.reports import calendar_days, order_up_to
 
 
@@ -54,6 +58,27 @@ def purchase_orders(
     )
 
 
+def plan_in_budget(orders: DataFrame, velocity: DataFrame, products: DataFrame, budget: Decimal | None = None) -> DataFrame:
+    """Which purchase orders to place when the money doesn't reach for all: those that earned most
+    per amount spent on goods come first, until one exceeds the budget or earns nothing.
+
+    Without a budget, half of what all orders cost is spent at most. Orders without a cost are left out.
+    """
+    known = velocity.select("sku", "units_lifetime", "net_margin_lifetime").join(products.select("sku", "unit_cost"), "sku")
+    # Whole numbers, so that equal returns are equal doubles and the sku decides.
+    spent = F.col("units_lifetime") * (F.col("unit_cost") * 10000).cast("double")
+    rated = orders.where("order_cost > 0").join(known, "sku").select(
+        "supplier", "sku", "order_units", "order_cost",
+        ((F.col("net_margin_lifetime") * 10000).cast("double") / spent).alias("return_on_cost"),
+    )
+    ranked = rank_with_running_total(rated, [F.desc("return_on_cost"), F.asc("sku")], "order_cost", "plan_rank", "cumulative_cost")
+    limit = div_half_up(F.col("grand_total"), F.lit(2), 2) if budget is None else F.lit(budget)
+    return ranked.select(
+        *rated.columns, "plan_rank", F.col("cumulative_cost").cast("decimal(18,2)").alias("cumulative_cost"),
+        ((F.col("cumulative_cost") <= limit) & (F.col("return_on_cost") > 0)).alias("buy"),
+    )
+
+
 def write_purchase_orders(orders: DataFrame, path: str) -> DataFrame:
     """Write one folder per supplier under `path` and return the rows read back.
 

@@ -1,5 +1,5 @@
 """What stock counts and sales say about each other: spells without stock, the sales they cost,
-and the stock that was there when a line was sold."""
+the stock that was there when a line was sold, and units that neither explains."""
 
 from __future__ import annotations
 
@@ -97,3 +97,26 @@ def stock_at_sale(lines: DataFrame, fct_inventory: DataFrame) -> DataFrame:
         F.date_diff("order_date", "count_date").alias("count_age_days"),
         (F.col("quantity") > F.col("on_hand_units")).alias("short"),
     )
+
+
+def stock_reconciliation(fct_inventory: DataFrame, clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Every stock count against the one before it less the units sold since.
+
+    Above 0, unexplained units came in without a booking; below 0 they are missing. A count is
+    taken after its day's sales. Sales of unknown channels count too. Units are summed along each
+    sku's days, so the sales between two counts are the difference of two sums.
+    """
+    days = clean_orders.select("order_id", F.to_date("order_ts").alias("day"))
+    sold = clean_items.join(days, "order_id").groupBy("sku", "day").agg(F.sum("quantity").alias("units"))
+    counted = fct_inventory.where("on_hand_units IS NOT NULL").select("sku", F.col("snapshot_date").alias("day"), "on_hand_units")
+    along = Window.partitionBy("sku").orderBy("day")
+    both = sold.unionByName(counted, allowMissingColumns=True)
+    # By day, a window's sum takes in the sales and the count of the same day.
+    counts = both.withColumn("sold_so_far", F.coalesce(F.sum("units").over(along), F.lit(0))).where("on_hand_units IS NOT NULL")
+    before = {f"previous_{c}": F.lag(c).over(along) for c in ("day", "on_hand_units", "sold_so_far")}
+    units_sold = F.col("sold_so_far") - F.col("previous_sold_so_far")
+    return counts.withColumns(before).where("previous_day IS NOT NULL").select(
+        "sku", F.col("day").alias("snapshot_date"), F.col("previous_day").alias("previous_date"),
+        F.col("previous_on_hand_units").alias("previous_units"), units_sold.alias("units_sold"), "on_hand_units",
+        (F.col("on_hand_units") - F.col("previous_on_hand_units").cast("bigint") + units_sold).alias("unexplained_units"),
+    )

@@ -8,13 +8,16 @@ reads whole tables and its work grows with them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tackroom.operators import (
-    approx, audits, baskets, billing, categories, defects, forecast, purchasing, reports, restatement, stock, twins,
+    approx, audits, baskets, billing, categories, defects, demand, forecast, marts, pricing, purchasing, reports, restatement, stock,
+    twins,
 )
-from tackroom.plans import incremental, refresh, reprocess
+from tackroom.plans import incremental, refresh, reprocess, withdraw
 from tackroom.plans.refresh import write_quarantine
 from tackroom.plans.warehouse import BASE_MODELS, MODELS, Warehouse
 from tackroom.quality import suites
@@ -158,6 +161,31 @@ def stock_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_at_sale(materialize(lines, "sold_lines"), wh.fct_inventory_snapshot)
 
 
+def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return stock.stock_reconciliation(wh.fct_inventory_snapshot, wh.clean_order_items, wh.clean_orders)
+
+
+def mispriced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return pricing.mispriced_lines(wh.fct_orders, wh.dim_product)
+
+
+def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return pricing.price_response(wh.fct_orders, wh.dim_product)
+
+
+def unusual_sales_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return demand.unusual_sales_days(wh.fct_orders, wh.dim_date)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = marts.sku_daily_sales(warehouse(spark, tables_dir).fct_orders).drop("margin")
+    return demand.forecast_backtest(materialize(daily, "daily_units"))
+
+
 def twin_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return twins.twin_products(warehouse(spark, tables_dir).dim_product)
 
@@ -194,10 +222,22 @@ def channel_fee_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return billing.reconcile_fees(warehouse(spark, tables_dir).fct_orders, billing.current_statements(statements))
 
 
+def supplier_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchasing.supplier_terms(spark.read.parquet(table_path(tables_dir, "supplier_lead_times.parquet")))
+
+
+def purchase_plan_in_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase orders to place for half of what all that are due would cost."""
+    wh = warehouse(spark, tables_dir)
+    velocity = materialize(wh.mart_sku_velocity, "velocity")
+    orders = purchasing.purchase_orders(velocity, wh.dim_product, wh.dim_date, supplier_terms(spark, tables_dir), wh.settings)
+    return purchasing.plan_in_budget(orders, velocity, wh.dim_product)
+
+
 def supplier_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One purchase order per supplier is written; the rows of all of them are returned."""
     wh = warehouse(spark, tables_dir)
-    terms = purchasing.supplier_terms(spark.read.parquet(table_path(tables_dir, "supplier_lead_times.parquet")))
+    terms = supplier_terms(spark, tables_dir)
     orders = purchasing.purchase_orders(wh.mart_sku_velocity, wh.dim_product, wh.dim_date, terms, wh.settings)
     return purchasing.write_purchase_orders(orders, new_path(spark, "purchase-orders"))
 
@@ -379,6 +419,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.incremental_refresh(spark, warehouse(spark, tables_dir).raw, new_path(spark, "incremental"))
 
 
+def withdraw_exports(
+    spark: SparkSession, tables_dir: str, first: date = date(2025, 11, 10), last: date = date(2025, 11, 16)
+) -> DataFrame:
+    """Take all exports of these days out of a copy of the raw layer and of the clean tables."""
+    return withdraw.withdraw_exports(spark, warehouse(spark, tables_dir).raw, first, last, new_path(spark, "withdrawal"))
+
+
 def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the two repairable entities, then repair what their quarantine holds."""
     wh = warehouse(spark, tables_dir)
