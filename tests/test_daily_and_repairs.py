@@ -145,3 +145,22 @@ def test_drill_reports_what_cleaning_brings_back(spark):
     }
     spoilt = {r[0]: tuple(r[1:]) for r in recovery_drill(*tables, rates=DefectRates(padded_sku=1, bad_quantity=1)).collect()}
     assert spoilt["padded_sku"] == spoilt["bad_quantity"] == (lines, lines, 0, lines)
+
+
+def test_json_orders_keep_every_value(spark, scratch):
+    documents = [  # made up for the test
+        '{"order_id": " 7\\n\\"x\\" ", "order_ts": "2025-01-02T06:00:00", "channel": "ebay", "customer_state": "", "ship_country": null, "lines": ['
+        '{"sku": "A", "quantity": 2, "unit_price": 12345678901234.5678, "discount_pct": null}, {"sku": "", "quantity": 1, "unit_price": 1, "discount_pct": 0}]}',
+        '{"order_id": "Größe 🐎", "order_ts": "2025-01-02T06:00:00", "channel": "etsy", "lines": []}',
+        '{"order_id": "", "order_ts": "2025-01-02T06:00:00", "channel": "etsy", "lines": [{"sku": "A", "quantity": 1, "unit_price": 1}]}',
+        '{"order_id": "cut off',
+        "",
+    ]
+    folder, root = os.path.join(scratch, "payloads"), os.path.join(scratch, "marketplace")
+    spark.createDataFrame([(d,) for d in documents], "value string").write.text(folder)
+    rows = intake.import_order_payloads(spark, folder, root, "api", "2025-01-02T06:00:00+00:00").orderBy("order_id").collect()
+    assert [(r.order_id, r.customer_state, r.sku, r.quantity, r.unit_price and str(r.unit_price)) for r in rows] == [
+        (' 7\n"x" ', None, "A", 2, "12345678901234.5678"), ("Größe 🐎", None, None, None, None),
+    ]
+    rejected = spark.read.parquet(os.path.join(root, "quarantine", "order_payloads"))
+    assert [r.document for r in rejected.collect()] == ['{"order_id": "cut off']
