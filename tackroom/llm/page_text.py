@@ -1,8 +1,9 @@
 """The main text of web pages, by inference on the tree of their elements.
 
 Every element of a page is either content or something around it. What an element looks
-like (its tag, the words in its class, id and role) speaks for one or the
-other, and so does its parent: content sits in content. This is a graphical model on a
+like (its tag, the words in its class, id and role) speaks for one or the other, and so does what
+it says: how long its text is, whether it is made of links, whether it ends like a sentence. Its
+parent speaks too: content sits in content. This is a graphical model on a
 tree. Messages passed from the leaves to the root and back give each element's exact
 probability of being content. The model's tables are counted from labelled pages.
 """
@@ -40,6 +41,8 @@ ENDS_PARAGRAPH = set(
     "main menu nav ol p pre section table ul".split()
 )
 SAME_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+LONG_TEXT = 80  # characters
+SENTENCE_ENDS = set(".!?:;…。！？\"'”’»)")
 HOLDS_KIND = {"ul", "ol", "menu", "dl", "table", "select"}
 
 
@@ -101,8 +104,28 @@ def parse(source: str) -> Page:
 
 
 def _evidence(page: Page) -> list[list[str]]:
-    """What speaks for or against each element."""
-    return [[f"<{tag}>", *hints] for tag, hints in zip(page.tags, page.hints)]
+    """What speaks for or against each element: its tag, its hints and the text that stands in it
+    directly or in inline elements, such as emphasis and links. A div as such says nothing."""
+    features = [[*hints] if tag == "div" else [f"<{tag}>", *hints] for tag, hints in zip(page.tags, page.hints)]
+    holder, linked = list(range(len(features))), [False] * len(features)
+    for k, (tag, parent) in enumerate(zip(page.tags, page.parents)):
+        if tag in INLINE_TAGS:
+            holder[k], linked[k] = holder[parent], linked[parent] or tag == "a"
+    sizes: dict[int, list[int]] = {}
+    last: dict[int, str] = {}
+    for t in page.texts:
+        text = t.text.strip()
+        if text:
+            size = sizes.setdefault(holder[t.element], [0, 0])
+            size[linked[t.element]] += len(text)
+            last[holder[t.element]] = text[-1]
+    for k, (plain, links) in sizes.items():
+        if links > plain:
+            features[k].append("text: links")
+        else:
+            length = "long" if plain >= LONG_TEXT else "short"
+            features[k].append(f"text: {length}, {'sentence' if last[k] in SENTENCE_ENDS else 'no sentence'}")
+    return features
 
 
 @dataclass(frozen=True)

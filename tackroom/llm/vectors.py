@@ -24,6 +24,7 @@ from tackroom.sources.lake import Scratch
 
 TILE_ROWS = 4096
 STRIP_ROWS = 512  # rows of a tile that are multiplied at once
+CHECKED_NUMBERS = 1 << 22  # components of pairs that are computed again at once
 SLACK = 1e-5  # covers the rounding of the 32-bit comparison
 
 
@@ -35,15 +36,16 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale[:, 0], np.linalg.norm(unit - small * scale, axis=1)
 
 
-def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (i, j) of `a` and `b` whose cosine in double precision is at least `threshold`."""
+def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows (i, j) of `a` and `b` whose cosine in double precision is at least `threshold`, a strip
+    of `a` at a time, so that memory stays bounded even if all vectors are near each other."""
     qa, scale_a, error_a = quantise(a)
     qb, scale_b, error_b = quantise(b)
     # As 32-bit floats, sums of products of 8-bit integers are exact for up to 1040 dimensions;
     # beyond that their rounding stays below SLACK.
     right = qb.astype(np.float32).T
     norm_a, norm_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
-    found = []
+    step = max(1, CHECKED_NUMBERS // a.shape[1])
     for k in range(0, len(a), STRIP_ROWS):
         strip = slice(k, k + STRIP_ROWS)
         product = qa[strip].astype(np.float32) @ right
@@ -52,9 +54,10 @@ def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarr
         reach = threshold - SLACK - error - (1 + error) * error_b
         i, j = np.nonzero(product >= np.multiply.outer((1 / scale_a[strip]).astype(np.float32), (reach / scale_b).astype(np.float32)))
         i += k
-        exact = np.einsum("ij,ij->i", a[i], b[j]) / (norm_a[i] * norm_b[j])
-        found.append((i[exact >= threshold], j[exact >= threshold]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
+        near = np.empty(len(i), bool)
+        for part in (slice(s, s + step) for s in range(0, len(i), step)):
+            near[part] = np.einsum("ij,ij->i", a[i[part]], b[j[part]]) / (norm_a[i[part]] * norm_b[j[part]]) >= threshold
+        yield i[near], j[near]
 
 
 def usable(vector: Column) -> Column:
@@ -94,12 +97,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = TI
         matrix = flat.reshape(len(tile), -1)
         a = np.flatnonzero(tile == table.column("low")[0].as_py())
         b = np.flatnonzero(tile == table.column("high")[0].as_py())
-        i, j = near_pairs(matrix[a], matrix[b], threshold)
-        i, j = a[i], b[j]
         within = len(a) == len(b) and np.array_equal(a, b)
-        i, j = (i[i < j], j[i < j]) if within else (i, j)
-        count = np.bincount(i, copies[j], len(tile)) + np.bincount(j, copies[i], len(tile))
-        root = local_roots(len(tile), i, j)
+        count, root = np.zeros(len(tile)), np.arange(len(tile))
+        for i, j in near_pairs(matrix[a], matrix[b], threshold):
+            i, j = a[i], b[j]
+            i, j = (i[i < j], j[i < j]) if within else (i, j)
+            count += np.bincount(i, copies[j], len(tile)) + np.bincount(j, copies[i], len(tile))
+            # A strip's links join the groups that earlier strips made.
+            root = local_roots(len(tile), root[i], root[j])[root]
         linked = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays(
             [pa.array(first[linked]), pa.array(first[root[linked]]), pa.array(count[linked].astype(np.int64))], ["a", "b", "links"]

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -143,3 +144,13 @@ def test_columns_of_any_name_survive_line_dedup(spark):
     kept = line_dedup.drop_repeated_lines(docs, counts=False)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, "one and the same line\nx", 7, 8, 9), (2, "y", 4, 5, 6)]
+
+
+def test_memory_stays_bounded_when_all_vectors_are_near():
+    draw = np.random.default_rng(0)
+    rows = 1 + 0.01 * draw.standard_normal((2048, 256))
+    tracemalloc.start()
+    assert sum(len(i) for i, _ in vectors.near_pairs(rows, rows, 0.9)) == len(rows) ** 2
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20  # all pairs at once would take 16 GB

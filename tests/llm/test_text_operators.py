@@ -276,3 +276,26 @@ def test_cut_off_tags_take_linear_time(piece):
     model = page_text.train(labelled_pages())
     assert "<a" not in page_text.main_text("<article><p>A saddle that fits.</p></article>" + piece * 100_000, model)
     assert time.process_time() - start < 10
+
+
+def test_main_text_in_markup_that_training_never_saw():
+    first = "A saddle that fits spreads the weight of its rider over the long muscles beside the spine."
+    second = "Horses change shape with age, food and work, so look at the saddle again every season."
+    both = f"<p>{first}</p><p>{second}</p>"
+    aside = "<a href=/1>Ten calm horses you must see</a><a href=/2>Best hay</a>"
+    pages = {
+        f"<html><body><div>{both}</div></body></html>": [first, second],
+        f"<div class=zq><div class=top><a href=/>Home</a></div><div class=kkx><h1>Fit</h1>{both}<p>Short.</p><div class=recirc>{aside}</div></div></div>": ["Fit", first, second, "Short."],
+        f"<body><div class=post><h2>Fit</h2>{both}</div><div class=comments>{both}</div></body>": ["Fit", first, second],
+        f"<main><h1>Fit</h1><ul><li>One</li></ul><p>{first}</p></main><div class=sidebar><p>{second}</p></div>": ["Fit", "One", first],
+        "<nav><a href=/>Home</a></nav><footer>All rights reserved.</footer>": [],
+    }
+    model = page_text.train(labelled_pages())
+    assert {page: page_text.main_text(page, model) for page in pages} == {page: "\n".join(lines) for page, lines in pages.items()}
+
+
+def test_main_texts_of_odd_rows(spark):
+    model = page_text.train(labelled_pages())
+    rows = spark.createDataFrame([(1, "u", None, 0), (None, None, "", 1), (2, "u", "<article><p>Some words.</p></article>", 2)], "page_id long, url string, html string, text int")
+    assert sorted((tuple(r) for r in page_text.extract_text(rows, model).collect()), key=repr) == [(1, "u", ""), (2, "u", "Some words."), (None, None, "")]
+    assert page_text.extract_text(rows.limit(0), model).count() == 0
