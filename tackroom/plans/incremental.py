@@ -25,6 +25,7 @@ from tackroom.sources.lake import Scratch, read_if_present, table_path
 
 RUN = "_run"
 DAY = "export_date"
+CONTENT = "_content"
 
 
 def _steps(rule: CleaningRule, current: DataFrame | None, valid: DataFrame) -> DataFrame:
@@ -56,18 +57,21 @@ def apply_exports(spark: SparkSession, raw: DataFrame, entity: str, root: str) -
     """Apply the days of `raw` that are new to the clean table of `entity` under `root`.
 
     A day is the UTC date of `_extracted_at`; rows without a readable one make up a last day
-    of their own. A day must be complete when it is applied. Invalid rows go to the
+    of their own, to which later runs add those with a new content. A day must be complete when it is applied. Invalid rows go to the
     quarantine with a reason. Returns the log of all days applied so far: export_date,
     rows_delivered, rows_added and rows_changed.
     """
     rule = RULES[entity]
-    paths = {part: table_path(table_path(root, part), entity) for part in ("clean", "quarantine", "log")}
+    paths = {part: table_path(table_path(root, part), entity) for part in ("clean", "quarantine", "undated", "log")}
     log, run = read_if_present(spark, paths["log"]), None
     fresh = tag(raw, rule).withColumn(DAY, utc_date_of_iso_instant("_extracted_at"))
+    fresh = fresh.withColumn(CONTENT, F.when(F.col(DAY).isNull(), F.md5(F.to_json("_raw"))))
     if log is not None:
         run = log.agg(F.max(RUN)).first()[0]
-        applied = log.select(F.col(DAY).alias("_applied"))
-        fresh = fresh.join(applied, F.col(DAY).eqNullSafe(F.col("_applied")), "left_anti")
+        fresh = fresh.join(log.select(DAY), DAY, "left_anti")
+        undated = read_if_present(spark, paths["undated"])
+        if undated is not None:
+            fresh = fresh.join(undated.where(F.col(RUN) <= run).select(CONTENT), CONTENT, "left_anti")
     current = None if run is None else read_clean(spark, entity, root)
 
     version = f"{RUN}={0 if run is None else run + 1}"
@@ -79,9 +83,11 @@ def apply_exports(spark: SparkSession, raw: DataFrame, entity: str, root: str) -
     table.write.mode("overwrite").parquet(table_path(paths["clean"], version))
     invalid = fresh.where(F.col(REJECT_REASON).isNotNull()).select(*[f"_raw.{c}" for c in rule.raw_columns], REJECT_REASON)
     invalid.write.mode("overwrite").parquet(table_path(paths["quarantine"], version))
+    fresh.where(F.col(CONTENT).isNotNull()).select(CONTENT).distinct().write.mode("overwrite").parquet(table_path(paths["undated"], version))
     _day_log(rule, fresh, steps).coalesce(1).write.mode("overwrite").parquet(table_path(paths["log"], version))
     scratch.drop("steps")
-    return spark.read.parquet(paths["log"]).drop(RUN)
+    counts = [F.sum(c).alias(c) for c in ("rows_delivered", "rows_added", "rows_changed")]
+    return spark.read.parquet(paths["log"]).groupBy(DAY).agg(*counts)
 
 
 def read_clean(spark: SparkSession, entity: str, root: str) -> DataFrame:

@@ -49,6 +49,11 @@ def test_days_are_applied_once_in_order_and_after_a_stop(spark, scratch):
     expected = {"2025-01-02": (3, 1, 0), "2025-01-03": (1, 0, 1), "2025-01-04": (1, 0, 0), "None": (1, 1, 0)}
     assert apply(*first, *later) == expected
     assert apply(*first, *later) == expected
+    # More rows without a readable date arrive later: they count by what they say.
+    later += [("soon", "2025-01-01", "C", "2"), ("late", "2025-01-01", "A", "1"), ("late", "junk", "A", "1")]
+    expected["None"] = (4, 2, 1)
+    assert apply(*first, *later) == expected
+    assert apply(*first, *later) == expected
     full = clean(stock(spark, *first, *later), "inventory_snapshots").rows
     assert rows(incremental.read_clean(spark, "inventory_snapshots", scratch)) == rows(full)
 
