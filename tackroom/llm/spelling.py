@@ -7,6 +7,9 @@ long unless its grams have their full length. A gram depends on its own characte
 edit can only change grams that cover one character. If `a` is the largest number of grams over
 any character of a word, all but `a` of its grams also stand in each near word, and one of the
 `a` + 1 rarest does. So only the lists of those grams are merged, and every pair met is checked.
+
+Spark estimates a table of grams by the words it comes from, many times too small, and would
+broadcast it. All joins are therefore merge joins, and no table passes through the driver.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def rarest_grams(words: DataFrame) -> DataFrame:
     )
     dictionary = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("uses"))
     chosen = (
-        grams.join(dictionary, "gram").where((F.col("uses") <= RARE_GRAM) | (F.col("size") == LONGEST_GRAM))
+        grams.join(dictionary.hint("merge"), "gram").where((F.col("uses") <= RARE_GRAM) | (F.col("size") == LONGEST_GRAM))
         .repartition("word")  # for both groups below
         .groupBy("word", "n", "start").agg(F.min(F.struct("size", "uses", "gram")).alias("g"))
         .groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("start", "g.size", "g.uses", "g.gram"))).alias("grams"))
@@ -82,7 +85,7 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
     # One edit takes away one letter at most and brings another one.
     alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
     pairs = (
-        grams.join(moved, ["gram", "start"])
+        grams.join(moved.hint("merge"), ["gram", "start"])
         .where((F.col("word") < F.col("near")) & alike & (F.levenshtein("word", "near", 1) == 1))
         .select("word", "n", "near", "near_n").distinct()
     )
@@ -99,7 +102,7 @@ def follow(forms: DataFrame, scratch: Scratch) -> DataFrame:
     steps, number = scratch.store(forms.select("word", F.col("form").alias("root")), "roots-0"), 0
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        taken = steps.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
+        taken = steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
         number += 1
         taken = scratch.store(taken, f"roots-{number}")
         scratch.drop(f"roots-{number - 1}")
@@ -124,13 +127,13 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     near = near_words(words, scratch).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
-    known = words.join(near, "word", "left").select(
+    known = words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(-F.col("best.less") >= TIMES_MORE * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.less")).alias("n"))).alias("best"),
     )
     known = scratch.store(known, "near-words")
     scratch.drop("words", "rarest-grams")
     roots = follow(known.where("best is not null").select("word", "best.form"), scratch)
-    return known.join(roots, "word", "left").select(
+    return known.join(roots.hint("merge"), "word", "left").select(
         "word", F.col("best.form").alias("form"), F.coalesce("root", "word").alias("root"), "n", "n_near", F.col("best.n").alias("form_n")
     )

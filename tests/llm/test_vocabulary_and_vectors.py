@@ -48,6 +48,15 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, rare):
     assert {tuple(r) for r in spelling.spelling_variants(occurrences).collect()} == expected_variants(counts)
 
 
+def test_no_table_of_grams_is_broadcast(spark, capsys):
+    """The words look small enough to broadcast, but their grams are many times as many."""
+    words = spelling.Scratch(spark).store(spark.createDataFrame([("spelling", 9), ("speling", 5)], "word string, n long"), "words")
+    spelling.rarest_grams(words).explain()
+    spelling.near_words(words, spelling.Scratch(spark)).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_words_of_texts_and_no_words(spark):
     texts = [(1, "Straße STRASSE, élèvesÉ abcde f-oo"), (2, None), (None, "foobar_foobar"), (3, "")]
     words = spelling.text_words(spark.createDataFrame(texts, "doc_id long, text string"))
