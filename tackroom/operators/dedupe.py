@@ -26,8 +26,16 @@ def nulls_last_fields(columns: Sequence[str]) -> list[Column]:
 
 
 def candidate(order: Sequence[str], payload: Sequence[str]) -> Column:
-    """A struct whose minimum is the row smallest by `order`, with `payload` in its field `row`."""
-    return F.struct(*nulls_last_fields(order), F.struct(*payload).alias("row"))
+    """A struct whose minimum is the row smallest by `order`. `candidate_value` reads the columns of
+    `order` and `payload` from it; each is held once, because the struct of every row is shuffled."""
+    rest = [p for p in payload if p not in order]
+    return F.struct(*nulls_last_fields(order), *([F.struct(*rest).alias("row")] if rest else []))
+
+
+def candidate_value(best: str, order: Sequence[str], name: str) -> Column:
+    """A column of the row that the candidate in column `best` stands for."""
+    place = f"_v{list(order).index(name)}" if name in order else f"row.{name}"
+    return F.col(f"{best}.{place}").alias(name)
 
 
 def keep_first(
@@ -51,4 +59,4 @@ def keep_first(
     picked = df.groupBy(*keys).agg(F.min(best).alias("_w"))
     if where is not None:
         picked = picked.filter(F.col("_w").isNotNull())
-    return picked.select(*keys, *[F.col(f"_w.row.{p}").alias(p) for p in payload])
+    return picked.select(*keys, *[candidate_value("_w", order, p) for p in payload])

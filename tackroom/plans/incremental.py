@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tackroom.functions.parse import utc_date_of_iso_instant
 from tackroom.operators.clean import REJECT_REASON, RULES, CleaningRule, tag
-from tackroom.operators.dedupe import candidate
+from tackroom.operators.dedupe import candidate, candidate_value
 from tackroom.sources.lake import Scratch, read_if_present, table_path
 
 RUN = "_run"
@@ -78,7 +78,7 @@ def apply_exports(spark: SparkSession, raw: DataFrame, entity: str, root: str) -
     scratch = Scratch(spark)
     steps = scratch.store(_steps(rule, current, fresh.where(F.col(REJECT_REASON).isNull())), "steps")
     rows = steps.groupBy(*rule.keys).agg(F.min("best").alias("best"))
-    parsed = [F.col(n) if n in rule.keys else F.col(f"best.row.{n}").alias(n) for n, _ in rule.parse()]
+    parsed = [F.col(n) if n in rule.keys else candidate_value("best", rule.order, n) for n, _ in rule.parse()]
     table = rows.select(*parsed).select("*", *[e.alias(n) for n, e in rule.derive()]).select(*rule.output_columns())
     table.write.mode("overwrite").parquet(table_path(paths["clean"], version))
     invalid = fresh.where(F.col(REJECT_REASON).isNotNull()).select(*[f"_raw.{c}" for c in rule.raw_columns], REJECT_REASON)

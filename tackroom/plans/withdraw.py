@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tackroom.functions.parse import utc_date_of_iso_instant
 from tackroom.operators.clean import REJECT_REASON, RULES, tag
-from tackroom.operators.dedupe import candidate
+from tackroom.operators.dedupe import candidate, candidate_value
 from tackroom.sources.entities import RAW_TABLE
 from tackroom.sources.lake import Scratch, table_path, write_layer
 
@@ -21,8 +21,8 @@ def withdraw_entity(spark: SparkSession, raw: DataFrame, entity: str, first: dat
     `root`, and return one row of counts.
 
     A row is withdrawn if its export has a UTC date from `first` to `last`; rows without a readable
-    time stay. Each key's best row with and without the withdrawn ones comes from one aggregation,
-    so a record that another export delivered too takes that delivery's values.
+    time stay. Each key's best remaining and best withdrawn row come from one aggregation, so a
+    record that another export delivered too takes that delivery's values.
     """
     rule = RULES[entity]
     withdrawn = F.coalesce(utc_date_of_iso_instant("_extracted_at").between(first, last), F.lit(False))
@@ -35,19 +35,20 @@ def withdraw_entity(spark: SparkSession, raw: DataFrame, entity: str, first: dat
     scratch = Scratch(spark)
     keys = scratch.store(
         tag(raw, rule).groupBy(*rule.keys).agg(
-            F.min(F.when(valid, best)).alias("before"), F.min(F.when(valid & ~withdrawn, best)).alias("after"), F.count_if(withdrawn).alias("withdrawn")
+            F.min(F.when(valid & ~withdrawn, best)).alias("after"), F.min(F.when(valid & withdrawn, best)).alias("taken"), F.count_if(withdrawn).alias("withdrawn")
         ),
         "withdrawal",
     )
-    parsed = [F.col(n) if n in rule.keys else F.col(f"after.row.{n}").alias(n) for n, _ in rule.parse()]
+    parsed = [F.col(n) if n in rule.keys else candidate_value("after", rule.order, n) for n, _ in rule.parse()]
     rows = keys.where("after IS NOT NULL").select(*parsed).select("*", *[e.alias(n) for n, e in rule.derive()])
     write_layer(rows.select(*rule.output_columns()), table_path(root, "clean"), entity)
 
-    had, has = F.col("before").isNotNull(), F.col("after").isNotNull()
+    # The key's row before was the smaller of the two.
+    took, has = F.col("taken").isNotNull(), F.col("after").isNotNull()
     return keys.agg(
         F.coalesce(F.sum("withdrawn"), F.lit(0).cast("bigint")).alias("rows_withdrawn"),
-        F.count_if(had & ~has).alias("rows_removed"),
-        F.count_if(has & (F.col("before") != F.col("after"))).alias("rows_changed"),
+        F.count_if(took & ~has).alias("rows_removed"),
+        F.count_if(took & has & (F.col("taken") < F.col("after"))).alias("rows_changed"),
         F.count_if(has).alias("rows_left"),
     ).select(F.lit(entity).alias("entity"), "*")
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from tackroom.operators.clean import clean
-from tackroom.operators.dedupe import keep_first
+from tackroom.operators.dedupe import candidate, candidate_value, keep_first
 from tackroom.plans.warehouse import Warehouse
 from tests.helpers import raw_frame
 
@@ -77,3 +77,10 @@ def test_cleaning_plans_start_no_job(spark):
     spark.sparkContext.setJobGroup("cleaning-plan", "building a cleaning plan")
     clean(rows, "order_items").rows
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning-plan")
+
+
+def test_candidates_hold_every_column_once(spark):
+    best = spark.createDataFrame([(1, "x", None)], "a int, b string, c int").select(candidate(["a", "b"], ["b", "c"]).alias("best"))
+    assert best.schema["best"].dataType.fieldNames() == ["_n0", "_v0", "_n1", "_v1", "row"]
+    assert best.schema["best"].dataType["row"].dataType.fieldNames() == ["c"]
+    assert best.select(*[candidate_value("best", ["a", "b"], n) for n in "bc"]).first().asDict() == {"b": "x", "c": None}
