@@ -9,7 +9,7 @@ Plan shape per entity: a partial+final `min` aggregate
 on the key picks winners (hot keys collapse map-side); duplicates are the valid
 rows whose row identity is not a winner's, found by an anti-join on that
 identity, which is unique and therefore never skewed. A job that needs both stores the
-parsed rows and the winners first (`Cleaned.stored`).
+winners first (`Cleaned.stored`).
 """
 
 from __future__ import annotations
@@ -168,6 +168,7 @@ class Cleaned:
 
     rule: CleaningRule
     tagged: DataFrame
+    lasting_ids: bool = False  # row identities are the same whenever the raw table is read
 
     @property
     def entity(self) -> str:
@@ -189,19 +190,27 @@ class Cleaned:
         return self.winners.drop(ROW_ID)
 
     def stored(self, scratch: Scratch) -> "Cleaned":
-        """The same result with the parsed rows and the winners written once, so that the clean
-        table, the rejects and all counts read the raw table a single time."""
-        kept = Cleaned(self.rule, scratch.store(self.tagged, f"parsed-{self.entity}"))
+        """The same result with the winners written once, for the clean table and the rejects.
+
+        A raw table in files is parsed again for the rejects, which costs less than writing all
+        its parsed rows. Those of other frames are written, to keep their identities."""
+        kept = self.with_lasting_ids(scratch)
         kept.winners = scratch.store(kept.winners, f"winners-{self.entity}")
         return kept
 
+    def with_lasting_ids(self, scratch: Scratch) -> "Cleaned":
+        if self.lasting_ids:
+            return Cleaned(self.rule, self.tagged, True)
+        return Cleaned(self.rule, scratch.store(self.tagged, f"parsed-{self.entity}"), True)
+
     @property
     def rejects(self) -> DataFrame:
         """Every raw row not kept, as landed, with its reject_reason."""
         raw = [f"_raw.{c}" for c in self.rule.raw_columns]
         invalid = self.tagged.filter(F.col(REJECT_REASON).isNotNull()).select(*raw, REJECT_REASON)
+        # Spark takes the identities for much smaller than they are and would broadcast them.
         duplicates = (
-            self.valid.join(self.winners.select(ROW_ID), ROW_ID, "left_anti")
+            self.valid.join(self.winners.select(ROW_ID).hint("merge"), ROW_ID, "left_anti")
             .select(*raw, F.lit(DUPLICATE).alias(REJECT_REASON))
         )
         return invalid.unionByName(duplicates)
@@ -289,7 +298,7 @@ def tag(raw: DataFrame, rule: CleaningRule) -> DataFrame:
 def clean(raw: DataFrame, entity: str) -> Cleaned:
     """Clean one raw entity ('products', 'orders', 'order_items' or 'inventory_snapshots')."""
     rule = RULES[entity]
-    return Cleaned(rule, tag(raw, rule))
+    return Cleaned(rule, tag(raw, rule), ROW_ID in raw.columns)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def clean_conform(
 ) -> DataFrame:
     """Write the four clean tables and each entity's rejected raw rows with a reason.
 
-    Each raw table is read once. Returns one row per entity: rows_in, rows_out and
+    Returns one row per entity: rows_in, rows_out and
     rows_rejected, counted from the written tables, so rows_in = rows_out + rows_rejected
     is checked on storage.
     """
@@ -64,7 +64,7 @@ def clean_conform(
         if rows_in != rows_out + rejected:
             raise RuntimeError(f"{entity}: {rows_in} rows in, {rows_out} kept and {rejected} rejected")
         report.append((entity, rows_in, rows_out, rejected))
-        scratch.drop(f"parsed-{entity}", f"winners-{entity}")
+        scratch.drop()
     return spark.createDataFrame(report, "entity string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
@@ -74,7 +74,7 @@ def write_quarantine(result: Cleaned, path: str) -> DataFrame:
     spark = result.tagged.sparkSession
     scratch = Scratch(spark)
     result.stored(scratch).rejects.write.mode("overwrite").parquet(path)
-    scratch.drop(f"parsed-{result.entity}", f"winners-{result.entity}")
+    scratch.drop()
     written = spark.read.parquet(path)
     counts = written.groupBy(REJECT_REASON).agg(F.count(F.lit(1)).alias("rejected_rows"))
     return counts.select(F.lit(result.entity).alias("entity"), REJECT_REASON, "rejected_rows")

@@ -89,8 +89,8 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
-        """Remove tables that no lazy frame still reads."""
-        for name in names:
+        """Remove tables that no lazy frame still reads; without names, all of them."""
+        for name in names or list(self._paths):
             discard(self.spark, self._paths.pop(name))
 
 

@@ -5,8 +5,10 @@ from datetime import datetime, timezone
 from tackroom.config import Settings
 from tackroom.operators.defects import inject_item_defects
 from tackroom.operators.clean import clean
-from tackroom.plans.refresh import refresh_lakehouse
+from tackroom.plans import warehouse
+from tackroom.plans.refresh import clean_conform, refresh_lakehouse, write_quarantine
 from tackroom.sources.exports import read_export, read_exports
+from tackroom.sources.lake import Scratch
 from tackroom.sources.landing import land_raw
 from tackroom.sources.publish import publish_tables
 from tests.helpers import worked_case
@@ -149,3 +151,23 @@ def test_clean_conform_reads_each_raw_row_once(spark, scratch):
     report = {r.entity: tuple(r)[1:] for r in clean_conform(spark, raw, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")).collect()}
     assert report == {"products": (6, 5, 1), "orders": (5, 4, 1), "order_items": (11, 8, 3), "inventory_snapshots": (5, 5, 0)}
     assert read.value == 6 + 5 + 11 + 5
+
+
+def landed_case(spark, scratch):
+    """The worked case as a raw layer in files."""
+    land_raw(spark, worked_case(spark), os.path.join(scratch, "raw"), "csv", "2024-04-01T06:00:00+00:00")
+    return warehouse.Warehouse.from_raw_layer(spark, os.path.join(scratch, "raw"))
+
+
+def stored_names(monkeypatch):
+    """The names of the intermediate tables that are written from now on."""
+    names, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df, name: names.append(name) or store(self, df, name))
+    return names
+
+
+def test_clean_conform_writes_no_parsed_copy_of_raw_files(spark, scratch, monkeypatch):
+    raw, names = landed_case(spark, scratch).raw, stored_names(monkeypatch)
+    report = clean_conform(spark, raw, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
+    assert {r.entity: (r.rows_in, r.rows_out, r.rows_rejected) for r in report.collect()}["order_items"] == (11, 8, 3)
+    assert names == [f"winners-{entity}" for entity in raw]
