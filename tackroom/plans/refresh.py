@@ -73,7 +73,7 @@ def write_quarantine(result: Cleaned, path: str) -> DataFrame:
     counted by reason: entity, reject_reason, rejected_rows."""
     spark = result.tagged.sparkSession
     scratch = Scratch(spark)
-    result.stored(scratch).rejects.write.mode("overwrite").parquet(path)
+    result.with_lasting_ids(scratch).rejects.write.mode("overwrite").parquet(path)
     scratch.drop()
     written = spark.read.parquet(path)
     counts = written.groupBy(REJECT_REASON).agg(F.count(F.lit(1)).alias("rejected_rows"))

@@ -171,3 +171,10 @@ def test_clean_conform_writes_no_parsed_copy_of_raw_files(spark, scratch, monkey
     report = clean_conform(spark, raw, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
     assert {r.entity: (r.rows_in, r.rows_out, r.rows_rejected) for r in report.collect()}["order_items"] == (11, 8, 3)
     assert names == [f"winners-{entity}" for entity in raw]
+
+
+def test_quarantine_of_raw_files_writes_only_the_rejects(spark, scratch, monkeypatch):
+    items, names = landed_case(spark, scratch).cleaned["order_items"], stored_names(monkeypatch)
+    counts = write_quarantine(items, os.path.join(scratch, "quarantine"))
+    assert {r.reject_reason: r.rejected_rows for r in counts.collect()} == {"bad_price": 1, "bad_quantity": 1, "duplicate": 1}
+    assert names == []
