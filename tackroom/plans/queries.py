@@ -19,7 +19,7 @@ from tackroom.operators import (
 )
 from tackroom.plans import incremental, refresh, reprocess, withdraw
 from tackroom.plans.refresh import write_quarantine
-from tackroom.plans.warehouse import BASE_MODELS, MODELS, Warehouse
+from tackroom.plans.warehouse import Warehouse, write_models
 from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
 from tackroom.quality.failures import failures
@@ -376,10 +376,11 @@ def clean_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
-    tables = {e: wh.clean(e) for e in ENTITIES}
-    built = wh.with_stored(BASE_MODELS)  # the marts then read the stored facts
-    tables.update({name: built.model(name) for name in MODELS})
-    return publish.publish_tables(spark, tables, new_path(spark, "published"))
+    root = new_path(spark, "published")
+    locations = publish.write_run({e: wh.clean(e) for e in ENTITIES}, root)
+    # The models are built from the clean tables just written.
+    built = Warehouse.from_clean_tables(spark, {e: spark.read.parquet(locations[e]) for e in ENTITIES}, wh.settings)
+    return publish.publish_locations(spark, locations | write_models(built, root))
 
 
 def refresh_lakehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ optimises as a whole, pruning columns and pushing filters into the raw scans.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tackroom.operators import marts, model
 from tackroom.operators.clean import Cleaned, clean
 from tackroom.sources.entities import ENTITIES
 from tackroom.sources.exports import read_raw_tables, validate_bundle
-from tackroom.sources.lake import materialize
+from tackroom.sources.lake import materialize, table_path, write_layer
 
 # The dimension and facts every mart and check is built from.
 BASE_MODELS = ("dim_product", "fct_orders", "fct_inventory_snapshot")
@@ -149,13 +149,17 @@ class Warehouse:
         so every clean table is computed a single time. Marts built afterwards read
         the stored models.
         """
+        return self._with_each(names, materialize)
+
+    def _with_each(self, names: tuple[str, ...], store: Callable[[DataFrame, str], DataFrame]) -> "Warehouse":
+        """`with_stored` with a function that writes a named model and reads it back."""
         stored = Warehouse.__new__(Warehouse)
         stored.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("_model_override", "_fct_orders")})
         stored._model_override = dict(getattr(self, "_model_override", {}))
         for name in names:
             if name not in BASE_MODELS:
                 raise ValueError(f"{name} is not a base model")
-            stored._model_override[name] = materialize(stored.model(name), name)
+            stored._model_override[name] = store(stored.model(name), name)
         return stored
 
     def materialized(self, names: tuple[str, ...] = MODELS) -> dict[str, DataFrame]:
@@ -167,3 +171,17 @@ class Warehouse:
         built = self.with_stored(BASE_MODELS)
         as_is = (*BASE_MODELS, "dim_channel")
         return {name: built.model(name) if name in as_is else materialize(built.model(name), name) for name in names}
+
+
+def write_models(built: Warehouse, root: str) -> dict[str, str]:
+    """Write every model under `root` and return their locations.
+
+    The base models come first and the others are built from what was written, so no fact is
+    computed twice.
+    """
+    locations = {name: table_path(root, name) for name in MODELS}
+    built = built._with_each(BASE_MODELS, lambda df, name: built.spark.read.parquet(write_layer(df, root, name)))
+    for name in MODELS:
+        if name not in BASE_MODELS:
+            write_layer(built.model(name), root, name)
+    return locations

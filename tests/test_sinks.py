@@ -178,3 +178,13 @@ def test_quarantine_of_raw_files_writes_only_the_rejects(spark, scratch, monkeyp
     counts = write_quarantine(items, os.path.join(scratch, "quarantine"))
     assert {r.reject_reason: r.rejected_rows for r in counts.collect()} == {"bad_price": 1, "bad_quantity": 1, "duplicate": 1}
     assert names == []
+
+
+def test_marts_are_built_from_the_written_facts(spark, scratch, monkeypatch):
+    read, write = {}, warehouse.write_layer
+    monkeypatch.setattr(warehouse, "write_layer", lambda df, root, name: read.update({name: df.inputFiles()}) or write(df, root, name))
+    built, root = landed_case(spark, scratch), os.path.join(scratch, "run")
+    locations = warehouse.write_models(built, root)
+    assert list(locations) == list(warehouse.MODELS)
+    assert spark.read.parquet(locations["mart_channel_performance"]).count() == 3
+    assert read["mart_channel_performance"] and all(f"{root}/fct_orders/" in f for f in read["mart_channel_performance"])
