@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tackroom.config import DEFAULT_SETTINGS, Settings
 from tackroom.operators.clean import REJECT_REASON, Cleaned, clean
-from tackroom.plans.warehouse import MODELS, Warehouse
+from tackroom.plans.warehouse import MODELS, Warehouse, write_models
 from tackroom.quality import suites
 from tackroom.quality.expectations import evaluate
 from tackroom.sources.entities import ENTITIES
 from tackroom.sources.landing import land_raw
 from tackroom.sources.lake import Scratch, materialize, read_layer, table_path
-from tackroom.sources.publish import publish_locations, write_run
+from tackroom.sources.publish import publish_locations
 
 
 def iso_utc(run_time: datetime) -> str:
@@ -105,7 +105,7 @@ def refresh_lakehouse(
     built = Warehouse.from_clean_tables(spark, cleaned, settings)
 
     run_root = table_path(table_path(lake_root, "runs"), f"{run_id(run_time)}-{uuid.uuid4().hex[:8]}")
-    locations = write_run({name: built.model(name) for name in MODELS}, run_root)
+    locations = write_models(built, run_root)
     written = {name: spark.read.parquet(path) for name, path in locations.items()}
 
     # One row per check, stored because the report and the verdict both read them.
