@@ -94,6 +94,16 @@ def test_categories_and_their_margins(spark):
     assert got["product", "unassigned", "unassigned", "D"] == (1, 1, Decimal(0), Decimal(0), None)
 
 
+def test_margins_copy_no_order_for_every_level(spark, capsys):
+    fct = spark.createDataFrame([], "order_id string, sku string, quantity int, line_gross decimal(18,2), line_net_margin decimal(18,2)")
+    places = spark.createDataFrame([], "sku string, new_category string, department string")
+    margins = categories.margin_hierarchy(fct, places)
+    assert margins.count() == 0
+    margins.explain("simple")
+    copies = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line]
+    assert not any("order_id" in line for line in copies)
+
+
 def deliver(spark, folder, entity, name, rows):
     width = {"orders": 5, "order_items": 5}[entity]
     full = [(order, *[None] * (width - 1), at, "api") for order, at in rows]
