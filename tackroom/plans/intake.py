@@ -65,5 +65,6 @@ def import_order_payloads(spark: SparkSession, payloads: str, root: str, source:
         write_layer(stamp_lineage(text, source, extracted_at), raw_root, name)
         landed[entity] = with_row_id(read_layer(spark, raw_root, name))
     scratch.drop("payloads")
+    # Spark takes the lines for much smaller than they are and would broadcast them.
     lines = clean_order_items(landed["order_items"]).select(*ENTITY_COLUMNS["order_items"], "line_gross")
-    return clean_orders(landed["orders"]).select(*ENTITY_COLUMNS["orders"]).join(lines, "order_id", "left")
+    return clean_orders(landed["orders"]).select(*ENTITY_COLUMNS["orders"]).join(lines.hint("merge"), "order_id", "left")
